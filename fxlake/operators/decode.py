@@ -112,16 +112,21 @@ def decode_records(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_raw", object_fields(F.col("payload"), WIRE_FIELDS))
 
 
-def trades_from_records(messages: DataFrame, ingest_clock: str = "arrived_at") -> DataFrame:
+def trades_from_records(
+    messages: DataFrame, ingest_clock: str = "arrived_at", extra_fields: list[str] = ()
+) -> DataFrame:
     """Typed trade rows for the records whose payload is one JSON object.
 
     Keeps ``seq_no`` and ``arrived_at`` and adds the four ingest partition columns
-    from ``ingest_clock``.  Redelivered copies are not removed here.
+    from ``ingest_clock``.  ``extra_fields`` are further payload keys kept as raw
+    JSON text.  Redelivered copies are not removed here.
     """
-    decoded = decode_records(messages).where(F.col("_raw").isNotNull())
+    decoded = messages.withColumn("_raw", object_fields(F.col("payload"), [*WIRE_FIELDS, *extra_fields]))
+    decoded = decoded.where(F.col("_raw").isNotNull())
     typed = typed_trade_columns(F.col("_raw"))
     cols = [F.col("seq_no"), F.col("arrived_at")]
     cols += [typed[name].alias(name) for name in WIRE_FIELDS]
+    cols += [F.col("_raw")[name].alias(name) for name in extra_fields]
     cols += [c.alias(n) for n, c in ingest_time_columns(F.col(ingest_clock)).items()]
     return decoded.select(*cols)
 

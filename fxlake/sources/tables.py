@@ -31,7 +31,19 @@ def stream_messages(spark: SparkSession, data_dir: str, max_files_per_trigger: i
     ``seq_no, shard_id, stream_key, arrived_at, payload``; files are the source
     that can run anywhere.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    return stream_parquet_files(spark, data_dir.rstrip("/"), "trade_messages*.parquet", max_files_per_trigger)
+
+
+def stream_parquet_files(
+    spark: SparkSession, folder: str, name_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream records from the Parquet files of ``folder`` whose names match
+    ``name_glob``, oldest first; files added later are picked up as they land."""
+    reader = (
+        spark.readStream.schema(MESSAGE_SCHEMA)
+        .option("pathGlobFilter", name_glob)
+        .option("latestFirst", "false")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, "trade_messages")).select(*MESSAGE_COLUMNS)
+    return reader.parquet(folder).select(*MESSAGE_COLUMNS)
