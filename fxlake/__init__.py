@@ -14,3 +14,13 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def ship_with_tasks() -> None:
+    """Serialise fxlake functions by value into Python tasks, so executors run
+    them without having the package installed."""
+    from pyspark import cloudpickle
+
+    import fxlake
+
+    cloudpickle.register_pickle_by_value(fxlake)

@@ -63,7 +63,7 @@ def _history_side(history: DataFrame) -> DataFrame:
             F.col("rate_date").alias("_rd"),
             F.col("base_currency").alias("_rb"),
             F.col("target_currency").alias("_rt"),
-            F.col("rate").alias("_rate"),
+            F.col("rate").alias("_h_rate"),
         )
     )
 
@@ -94,9 +94,9 @@ def rate_asof(
         & (with_snap[target_col] == rates["_rt"]),
         "left",
     )
-    return joined.withColumn(rate_name, F.when(same, ONE).otherwise(F.col("_rate"))).withColumn(
+    return joined.withColumn(rate_name, F.when(same, ONE).otherwise(F.col("_h_rate"))).withColumn(
         snapshot_name, F.when(same, F.lit(None).cast("date")).otherwise(F.col("snapshot_date"))
-    ).drop("_rd", "_rb", "_rt", "_rate", *(["snapshot_date"] if snapshot_name != "snapshot_date" else []))
+    ).drop("_rd", "_rb", "_rt", "_h_rate", *(["snapshot_date"] if snapshot_name != "snapshot_date" else []))
 
 
 def rate_on_date(
@@ -116,8 +116,8 @@ def rate_on_date(
         rates, (t[base_col] == rates["_rb"]) & (t["_td"] == rates["_rd"]) & (t[target_col] == rates["_rt"]), "left"
     )
     same = F.col(base_col) == F.col(target_col)
-    return joined.withColumn("rate", F.when(same, ONE).otherwise(F.col("_rate"))).drop(
-        "_rd", "_rb", "_rt", "_rate", "_td"
+    return joined.withColumn("rate", F.when(same, ONE).otherwise(F.col("_h_rate"))).drop(
+        "_rd", "_rb", "_rt", "_h_rate", "_td"
     )
 
 
@@ -134,12 +134,12 @@ def rate_latest(trades: DataFrame, history: DataFrame, base_col: str = "base_cur
     """Adds ``rate`` from the latest snapshot of the base; 1 for same codes."""
     snap = bounded_broadcast(
         latest_snapshot(history).select(
-            F.col("base_currency").alias("_rb"), F.col("target_currency").alias("_rt"), F.col("rate").alias("_rate")
+            F.col("base_currency").alias("_rb"), F.col("target_currency").alias("_rt"), F.col("rate").alias("_h_rate")
         )
     )
     joined = trades.join(snap, (trades[base_col] == snap["_rb"]) & (trades[target_col] == snap["_rt"]), "left")
     same = F.col(base_col) == F.col(target_col)
-    return joined.withColumn("rate", F.when(same, ONE).otherwise(F.col("_rate"))).drop("_rb", "_rt", "_rate")
+    return joined.withColumn("rate", F.when(same, ONE).otherwise(F.col("_h_rate"))).drop("_rb", "_rt", "_h_rate")
 
 
 def rates_for_base(trades: DataFrame, history: DataFrame, base_col: str = "base_currency") -> DataFrame:
