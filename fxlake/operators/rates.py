@@ -21,7 +21,10 @@ from pyspark.sql import types as T
 from fxlake.operators.lookups import bounded_broadcast
 
 RATE_TYPE = "decimal(19,10)"
-ONE = F.lit(1).cast(RATE_TYPE)
+
+
+def _one() -> Column:
+    return F.lit(1).cast(RATE_TYPE)
 
 
 def snapshot_bounds(history: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def rate_asof(
         & (with_snap[target_col] == rates["_rt"]),
         "left",
     )
-    return joined.withColumn(rate_name, F.when(same, ONE).otherwise(F.col("_h_rate"))).withColumn(
+    return joined.withColumn(rate_name, F.when(same, _one()).otherwise(F.col("_h_rate"))).withColumn(
         snapshot_name, F.when(same, F.lit(None).cast("date")).otherwise(F.col("snapshot_date"))
     ).drop("_rd", "_rb", "_rt", "_h_rate", *(["snapshot_date"] if snapshot_name != "snapshot_date" else []))
 
@@ -116,7 +119,7 @@ def rate_on_date(
         rates, (t[base_col] == rates["_rb"]) & (t["_td"] == rates["_rd"]) & (t[target_col] == rates["_rt"]), "left"
     )
     same = F.col(base_col) == F.col(target_col)
-    return joined.withColumn("rate", F.when(same, ONE).otherwise(F.col("_h_rate"))).drop(
+    return joined.withColumn("rate", F.when(same, _one()).otherwise(F.col("_h_rate"))).drop(
         "_rd", "_rb", "_rt", "_h_rate", "_td"
     )
 
@@ -139,7 +142,7 @@ def rate_latest(trades: DataFrame, history: DataFrame, base_col: str = "base_cur
     )
     joined = trades.join(snap, (trades[base_col] == snap["_rb"]) & (trades[target_col] == snap["_rt"]), "left")
     same = F.col(base_col) == F.col(target_col)
-    return joined.withColumn("rate", F.when(same, ONE).otherwise(F.col("_h_rate"))).drop("_rb", "_rt", "_h_rate")
+    return joined.withColumn("rate", F.when(same, _one()).otherwise(F.col("_h_rate"))).drop("_rb", "_rt", "_h_rate")
 
 
 def rates_for_base(trades: DataFrame, history: DataFrame, base_col: str = "base_currency") -> DataFrame:
