@@ -85,7 +85,7 @@ def json_type_of_variant(v: Column) -> Column:
     value parsed from JSON text."""
     t = F.schema_of_variant(v)
     return (
-        F.when(v.isNull(), F.lit(None))
+        F.when(v.isNull(), F.lit(None).cast("string"))
         .when(t == "STRING", "string")
         .when(t == "BOOLEAN", "boolean")
         .when(t == "VOID", "null")

@@ -85,6 +85,36 @@ def partitions_of(df: DataFrame, keys: list[str] = INGEST_KEYS) -> list[dict[str
     return [r.asDict() for r in df.select(*keys).distinct().collect()]
 
 
+def partition_sizes(df: DataFrame, keys: list[str] = INGEST_KEYS) -> dict[tuple, int]:
+    """Rows per partition value of ``df`` (one small row per partition)."""
+    return {tuple(r[k] for k in keys): r["_rows"] for r in df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).collect()}
+
+
+ROWS_PER_FILE = 500_000
+
+
+def spread_for_write(
+    df: DataFrame, sizes: dict[tuple, int], keys: list[str] = INGEST_KEYS, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """``df`` laid out for a partitioned write: each partition value goes to
+    ``ceil(rows / rows_per_file)`` tasks, chosen by a hash of the whole row, so a
+    small hour becomes one file and a hot hour is split instead of landing on one
+    task.  This does not rely on adaptive execution, which a streaming query with
+    state turns off."""
+    if not sizes:
+        return df
+    buckets = {k: max(1, -(-n // rows_per_file)) for k, n in sizes.items()}
+    split = {k: b for k, b in buckets.items() if b > 1}
+    salt = F.lit(0)
+    if split:
+        pairs = []
+        for k, b in split.items():
+            pairs += [F.lit("/".join(k)), F.lit(b)]
+        n = F.coalesce(F.try_element_at(F.create_map(*pairs), F.concat_ws("/", *keys)), F.lit(1))
+        salt = F.pmod(F.xxhash64(*df.columns), n)
+    return df.repartition(sum(buckets.values()), *keys, salt)
+
+
 def conform(df: DataFrame, table_columns: list[str], types: dict[str, str]) -> DataFrame:
     """``df`` with exactly the table's columns, in table order; absent ones null."""
     have = set(df.columns)
