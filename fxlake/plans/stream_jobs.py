@@ -9,7 +9,8 @@ from fxlake.operators import rates
 from fxlake.plans.rate_jobs import rate_history, write_rate_history
 from fxlake.session import new_run_dir, use_utc
 from fxlake.sinks.changelog import run_to_completion
-from fxlake.sources.tables import MESSAGE_COLUMNS, stream_messages
+from fxlake.operators.lookups import trim_space
+from fxlake.sources.tables import MESSAGE_COLUMNS, read_messages, stream_messages
 from fxlake.streaming import reports
 from fxlake.streaming.ingest import deduplicated
 
@@ -35,8 +36,20 @@ def sliding_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per broker.  The stream emits each session once the trade-time
+    watermark has passed its end (append mode: emitted rows are final).  When the
+    drained stream stops, sessions still open hold exactly the trades after the
+    broker's last emitted session, so a batch pass over that tail completes them."""
     updates = reports.broker_sessions(_records(spark, data_dir))
-    return run_to_completion(spark, updates, new_run_dir(spark, "broker_sessions"), ["broker", "session_start"], "append")
+    closed = run_to_completion(spark, updates, new_run_dir(spark, "broker_sessions"), ["broker", "session_start"], "append")
+    closed = closed.persist()
+    last_end = closed.groupBy(F.col("broker").alias("_b")).agg(F.max("session_end").alias("_last_end"))
+    trades = reports.decoded_records(read_messages(spark, data_dir))
+    tail = trades.withColumn("_b", trim_space(F.col("broker")))
+    tail = tail.join(last_end, "_b", "left").where(
+        F.col("_last_end").isNull() | (F.col("timestamp") > F.col("_last_end"))
+    ).drop("_b", "_last_end")
+    return closed.unionByName(reports.broker_sessions(tail))
 
 
 def running_fill_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

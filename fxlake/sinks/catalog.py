@@ -39,7 +39,14 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def table_exists(spark: SparkSession, ref: TableRef) -> bool:
-    return spark.catalog.tableExists(ref.name, ref.database)
+    return spark.catalog.tableExists(f"{ref.database}.{ref.name}")
+
+
+def read_current(spark: SparkSession, ref: TableRef) -> DataFrame:
+    """The table as it is now: a streaming query writes through its own session,
+    so this session's cached schema and file listing are refreshed first."""
+    spark.catalog.refreshTable(ref.qualified)
+    return spark.table(ref.qualified)
 
 
 def create_external_table(

@@ -32,7 +32,10 @@ def decoded_records(records: DataFrame) -> DataFrame:
 
 def _distinct_in_event_time(trades: DataFrame, horizon: str) -> DataFrame:
     """One row per ``seq_no``; copies share their trade time, so state kept until
-    the trade-time watermark passes is enough."""
+    the trade-time watermark passes is enough.  Batch input is de-duplicated
+    directly, so the same reports also run over stored trades."""
+    if not trades.isStreaming:
+        return trades.dropDuplicates(["seq_no"])
     return trades.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["seq_no"])
 
 
