@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,20 +67,60 @@ def rejection_examples(trades: DataFrame) -> DataFrame:
     )
 
 
-def rejection_pipeline(reg_param: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f, outputCol=f"{f}_idx", handleInvalid="keep") for f in FEATURES]
-    encoder = OneHotEncoder(inputCols=[f"{f}_idx" for f in FEATURES], outputCols=[f"{f}_vec" for f in FEATURES])
-    assembler = VectorAssembler(inputCols=[f"{f}_vec" for f in FEATURES], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
-
-
-def score_rejections(trades: DataFrame, train_before: str) -> DataFrame:
-    """Trains on trades before ``train_before`` and returns ``seq_no, p_reject``
-    for the trades from then on."""
-    examples = rejection_examples(trades)
+def rejection_pipeline(features: list[str], reg_param: float = 0.01) -> Pipeline:
+    """One-hot categorical features into a logistic regression; with no features
+    the model learns the base rate alone."""
+    stages = [StringIndexer(inputCol=f, outputCol=f"{f}_idx", handleInvalid="keep") for f in features]
+    if features:
+        stages.append(OneHotEncoder(inputCols=[f"{f}_idx" for f in features], outputCols=[f"{f}_vec" for f in features]))
+        stages.append(VectorAssembler(inputCols=[f"{f}_vec" for f in features], outputCol="features"))
+    else:
+        stages.append(VectorAssembler(inputCols=["_bias"], outputCol="features"))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50))
+    return Pipeline(stages=stages)
+
+
+def _validation_auc(train: DataFrame, valid: DataFrame, features: list[str]) -> float:
+    model = rejection_pipeline(features).fit(train)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC")
+    return evaluator.evaluate(model.transform(valid))
+
+
+def select_features(examples: DataFrame, candidates: list[str] = FEATURES, min_gain: float = 0.002) -> list[str]:
+    """Greedy forward selection: holding out the latest quarter of the training
+    period, keep adding the feature that raises validation AUC most, while it
+    raises it by at least ``min_gain``.  Categories with few trades per value
+    otherwise add noise that lowers ranking quality on later trades."""
+    cut = examples.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.75).alias("c")).first()["c"]
+    if cut is None:
+        return []
+    early = examples.where(F.unix_micros("timestamp") < cut).cache()
+    late = examples.where(F.unix_micros("timestamp") >= cut).cache()
+    labels = late.agg(F.countDistinct("label").alias("n")).first()["n"]
+    chosen: list[str] = []
+    best = 0.5
+    if labels < 2 or early.agg(F.countDistinct("label").alias("n")).first()["n"] < 2:
+        return chosen
+    while len(chosen) < len(candidates):
+        scores = {f: _validation_auc(early, late, [*chosen, f]) for f in candidates if f not in chosen}
+        feature, auc = max(scores.items(), key=lambda kv: kv[1])
+        if auc < best + min_gain:
+            break
+        chosen.append(feature)
+        best = auc
+    early.unpersist()
+    late.unpersist()
+    return chosen
+
+
+def score_rejections(trades: DataFrame, train_before: str, features: list[str] | None = None) -> DataFrame:
+    """Trains on trades before ``train_before`` (selecting features unless given)
+    and returns ``seq_no, p_reject`` for the trades from then on."""
+    examples = rejection_examples(trades).withColumn("_bias", F.array(F.lit(1.0)))
+    examples = examples.withColumn("_bias", array_to_vector(F.col("_bias")))
     cutoff = F.to_timestamp(F.lit(train_before))
-    train = examples.where(F.col("timestamp") < cutoff)
-    model = rejection_pipeline().fit(train)
+    train = examples.where(F.col("timestamp") < cutoff).cache()
+    chosen = select_features(train) if features is None else features
+    model = rejection_pipeline(chosen).fit(train)
     scored = model.transform(examples.where(F.col("timestamp") >= cutoff))
     return scored.select("seq_no", vector_to_array("probability")[1].alias("p_reject"))
