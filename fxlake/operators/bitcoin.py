@@ -70,7 +70,7 @@ def close_moving_average(closes: DataFrame, days: int = 7) -> DataFrame:
     return closes.select(
         "currency",
         "price_date",
-        F.avg("price").over(w).cast("double").alias("avg_7d"),
+        F.avg(F.col("price").cast("double")).over(w).alias("avg_7d"),
         F.count("price").over(w).cast("int").alias("days_present"),
     )
 

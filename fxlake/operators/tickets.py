@@ -116,7 +116,8 @@ def send_with_retry(
         try:
             send(key, value)
             return attempt, True, None
-        except Exception as exc:  # a failed try is recorded and retried
+        except Exception as exc:
+            # A failed try is recorded and retried.
             last_error = f"{type(exc).__name__}: {exc}"
             if attempt < max_attempts:
                 sleep(pause())

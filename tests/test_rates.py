@@ -67,8 +67,12 @@ HIST = [
 ]
 
 
+def _noon(day):
+    return dt.datetime(2025, 2, day, 12)
+
+
 def test_asof_uses_newest_snapshot_of_the_base(spark):
-    ts = lambda d: dt.datetime(2025, 2, d, 12)
+    ts = _noon
     trades = _trades(spark, [
         (1, "USD", "EUR", ts(8), 10),    # Saturday: Friday's snapshot
         (2, "USD", "GBP", ts(10), 10),   # snapshot of the 10th lacks GBP: null, no older search
@@ -93,7 +97,7 @@ def test_asof_uses_newest_snapshot_of_the_base(spark):
 
 
 def test_exact_and_latest(spark):
-    ts = lambda d: dt.datetime(2025, 2, d, 12)
+    ts = _noon
     trades = _trades(spark, [(1, "USD", "EUR", ts(8), 1), (2, "USD", "EUR", ts(10), 1), (3, "USD", "GBP", ts(1), 1), (4, "AAA", "AAA", None, 1)])
     exact = {r.seq_no: r.rate for r in rates.rate_on_date(trades, _hist(spark, HIST)).collect()}
     assert exact == {1: None, 2: Decimal("0.9600000000"), 3: None, 4: Decimal("1.0000000000")}
