@@ -113,19 +113,26 @@ def decode_records(messages: DataFrame) -> DataFrame:
 
 
 def trades_from_records(
-    messages: DataFrame, ingest_clock: str = "arrived_at", extra_fields: list[str] = ()
+    messages: DataFrame,
+    ingest_clock: str = "arrived_at",
+    extra_fields: list[str] = (),
+    fields: list[str] | None = None,
 ) -> DataFrame:
     """Typed trade rows for the records whose payload is one JSON object.
 
     Keeps ``seq_no`` and ``arrived_at`` and adds the four ingest partition columns
-    from ``ingest_clock``.  ``extra_fields`` are further payload keys kept as raw
+    from ``ingest_clock``.  ``fields`` limits the decoded wire fields to those a
+    caller reads (all by default): the parser then skips the others instead of
+    materialising them.  ``extra_fields`` are further payload keys kept as raw
     JSON text.  Redelivered copies are not removed here.
     """
-    decoded = messages.withColumn("_raw", object_fields(F.col("payload"), [*WIRE_FIELDS, *extra_fields]))
+    wanted = list(WIRE_FIELDS) if fields is None else [f for f in WIRE_FIELDS if f in fields]
+    parsed = [*wanted, *extra_fields] or ["_"]
+    decoded = messages.withColumn("_raw", object_fields(F.col("payload"), parsed))
     decoded = decoded.where(F.col("_raw").isNotNull())
     typed = typed_trade_columns(F.col("_raw"))
     cols = [F.col("seq_no"), F.col("arrived_at")]
-    cols += [typed[name].alias(name) for name in WIRE_FIELDS]
+    cols += [typed[name].alias(name) for name in wanted]
     cols += [F.col("_raw")[name].alias(name) for name in extra_fields]
     cols += [c.alias(n) for n, c in ingest_time_columns(F.col(ingest_clock)).items()]
     return decoded.select(*cols)
@@ -158,11 +165,17 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["seq_no"])
 
 
-def landed_trades(messages: DataFrame) -> DataFrame:
+def landed_trades(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The rows the ingest lands: one typed trade per distinct ``seq_no`` whose
     payload is one JSON object.  Equal payloads under different ``seq_no`` all land.
 
-    Decoding happens before de-duplication, so the shuffle carries typed columns
-    (pruned to what the caller uses) instead of payload text.
+    ``columns`` names the landed columns a caller reads (all by default), so
+    only those payload fields are decoded.  Decoding happens before
+    de-duplication, so the shuffle carries typed columns, not payload text.
     """
-    return trades_from_records(messages).dropDuplicates(["seq_no"])
+    fields = None if columns is None else [c for c in columns if c in WIRE_FIELDS]
+    trades = trades_from_records(messages, fields=fields)
+    if columns is not None:
+        keep = ["seq_no", *[c for c in trades.columns if c in columns and c != "seq_no"]]
+        trades = trades.select(*keep)
+    return trades.dropDuplicates(["seq_no"])

@@ -25,7 +25,7 @@ def btc_price_history(
 
 
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trades_from_archive(spark, data_dir).select("seq_no", "base_currency", "volume", "timestamp", "status")
+    return trades_from_archive(spark, data_dir, ["base_currency", "volume", "timestamp", "status"])
 
 
 def latest_btc_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,16 @@ from fxlake.session import use_utc
 from fxlake.sources.tables import read_messages, read_table
 
 
-def trades_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def trades_from_archive(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The trades the ingest lands from the stream archive in ``data_dir``, as a
     batch plan (decode, keep single-object payloads, one row per ``seq_no``).
 
     Reports accept any DataFrame with the landed table's columns; pass
-    ``spark.table(<catalogued trades>)`` to report on an already landed table."""
+    ``spark.table(<catalogued trades>)`` to report on an already landed table.
+    ``columns`` lists the landed columns the report reads; only those payload
+    fields are decoded."""
     use_utc(spark)
-    return landed_trades(read_messages(spark, data_dir))
+    return landed_trades(read_messages(spark, data_dir), columns)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

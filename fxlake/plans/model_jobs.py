@@ -9,9 +9,10 @@ from fxlake.plans.common import trades_from_archive
 
 
 def hourly_volume_forecast(spark: SparkSession, data_dir: str, forecast_day: str = "2025-03-02") -> DataFrame:
-    trades = trades_from_archive(spark, data_dir)
+    trades = trades_from_archive(spark, data_dir, ["timestamp"])
     return models.forecast_hourly_trades(trades, forecast_day)
 
 
 def rejection_model(spark: SparkSession, data_dir: str, train_before: str = "2025-02-24 00:00:00") -> DataFrame:
-    return models.score_rejections(trades_from_archive(spark, data_dir), train_before)
+    columns = ["status", "timestamp", "broker", "currency_pair", "volume", "region"]
+    return models.score_rejections(trades_from_archive(spark, data_dir, columns), train_before)

@@ -39,8 +39,8 @@ def latest_rate_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trades_with_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trades_from_archive(spark, data_dir).select(
-        "seq_no", "base_currency", "target_currency", "timestamp", "volume", "current_rate"
+    return trades_from_archive(
+        spark, data_dir, ["base_currency", "target_currency", "timestamp", "volume", "current_rate"]
     )
 
 
@@ -127,7 +127,9 @@ ENRICHED_COLUMNS = [
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_trades(
-        trades_from_archive(spark, data_dir),
+        trades_from_archive(
+            spark, data_dir, ["base_currency", "target_currency", "timestamp", "volume", "trade_code", "stock_exchange"]
+        ),
         rate_history(spark, data_dir),
         table(spark, data_dir, "trade_codes"),
         table(spark, data_dir, "currencies"),
@@ -140,7 +142,9 @@ def enrich_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usd_notional_by_region_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    trades = trades_from_archive(spark, data_dir).where(F.col("timestamp").isNotNull())
+    trades = trades_from_archive(spark, data_dir, ["timestamp", "region", "base_currency", "volume"]).where(
+        F.col("timestamp").isNotNull()
+    )
     t = trades.withColumn("_usd", F.lit("USD"))
     t = rates.rate_asof(t, rate_history(spark, data_dir), target_col="_usd", rate_name="usd_rate", snapshot_name="_s")
     notional = F.col("volume").cast("double") * F.col("usd_rate").cast("double")
@@ -158,7 +162,9 @@ def usd_notional_by_region_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_pairs_by_notional(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     from pyspark.sql import Window
 
-    trades = trades_from_archive(spark, data_dir).where(
+    trades = trades_from_archive(
+        spark, data_dir, ["status", "timestamp", "currency_pair", "base_currency", "volume"]
+    ).where(
         (F.col("status") == "FILLED") & F.col("timestamp").isNotNull() & F.col("currency_pair").isNotNull()
     )
     t = trades.withColumn("_usd", F.lit("USD"))

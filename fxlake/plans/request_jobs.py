@@ -22,9 +22,11 @@ def request_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_request_vs_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.requested_vs_landed_by_hour(
-        table(spark, data_dir, "exec_requests"), trades_from_archive(spark, data_dir)
+        table(spark, data_dir, "exec_requests"), trades_from_archive(spark, data_dir, ["timestamp"])
     )
 
 
 def request_size_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.size_reconciliation(table(spark, data_dir, "exec_requests"), trades_from_archive(spark, data_dir))
+    return requests.size_reconciliation(
+        table(spark, data_dir, "exec_requests"), trades_from_archive(spark, data_dir, ["total_trades"])
+    )

@@ -18,9 +18,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its scan yields fewer partitions than
+    the cluster runs in parallel.  A scan has that few partitions only when its
+    input is below parallelism x split size, so the extra shuffle stays small;
+    a large input keeps the scan's own partitioning and pays no shuffle."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived trade stream as a batch DataFrame of stream records."""
-    return read_table(spark, data_dir, "trade_messages").select(*MESSAGE_COLUMNS)
+    """The archived trade stream as a batch DataFrame of stream records.  Decoding
+    JSON is the costly step, so a small archive is first spread over all cores."""
+    return spread_small_input(read_table(spark, data_dir, "trade_messages").select(*MESSAGE_COLUMNS))
 
 
 def stream_messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
