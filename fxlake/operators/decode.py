@@ -112,6 +112,24 @@ def decode_records(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_raw", object_fields(F.col("payload"), WIRE_FIELDS))
 
 
+def parse_records(messages: DataFrame, fields: list[str]) -> DataFrame:
+    """Stream records plus ``_raw``: the named payload fields as raw text, null
+    when the payload is not exactly one JSON object."""
+    return messages.withColumn("_raw", object_fields(F.col("payload"), list(fields) or ["_"]))
+
+
+def typed_trades(
+    parsed: DataFrame, fields: list[str], extra_fields: list[str] = (), ingest_clock: str = "arrived_at"
+) -> DataFrame:
+    """Typed trade rows from parsed records whose payload is one JSON object."""
+    typed = typed_trade_columns(F.col("_raw"))
+    cols = [F.col("seq_no"), F.col("arrived_at")]
+    cols += [typed[name].alias(name) for name in fields]
+    cols += [F.col("_raw")[name].alias(name) for name in extra_fields]
+    cols += [c.alias(n) for n, c in ingest_time_columns(F.col(ingest_clock)).items()]
+    return parsed.where(F.col("_raw").isNotNull()).select(*cols)
+
+
 def trades_from_records(
     messages: DataFrame,
     ingest_clock: str = "arrived_at",
@@ -127,15 +145,8 @@ def trades_from_records(
     JSON text.  Redelivered copies are not removed here.
     """
     wanted = list(WIRE_FIELDS) if fields is None else [f for f in WIRE_FIELDS if f in fields]
-    parsed = [*wanted, *extra_fields] or ["_"]
-    decoded = messages.withColumn("_raw", object_fields(F.col("payload"), parsed))
-    decoded = decoded.where(F.col("_raw").isNotNull())
-    typed = typed_trade_columns(F.col("_raw"))
-    cols = [F.col("seq_no"), F.col("arrived_at")]
-    cols += [typed[name].alias(name) for name in wanted]
-    cols += [F.col("_raw")[name].alias(name) for name in extra_fields]
-    cols += [c.alias(n) for n, c in ingest_time_columns(F.col(ingest_clock)).items()]
-    return decoded.select(*cols)
+    parsed = parse_records(messages, [*wanted, *extra_fields])
+    return typed_trades(parsed, wanted, list(extra_fields), ingest_clock)
 
 
 def quarantine_reason(payload: Column) -> Column:
@@ -152,10 +163,13 @@ def quarantine_reason(payload: Column) -> Column:
 
 def quarantine_records(messages: DataFrame) -> DataFrame:
     """Records whose payload is not exactly one JSON object, with a reason."""
-    return (
-        decode_records(messages)
-        .where(F.col("_raw").isNull())
-        .select("seq_no", "stream_key", "arrived_at", "payload", quarantine_reason(F.col("payload")).alias("reason"))
+    return quarantined_from_parsed(decode_records(messages))
+
+
+def quarantined_from_parsed(parsed: DataFrame) -> DataFrame:
+    """The parsed records that are not one JSON object, with a reason."""
+    return parsed.where(F.col("_raw").isNull()).select(
+        "seq_no", "stream_key", "arrived_at", "payload", quarantine_reason(F.col("payload")).alias("reason")
     )
 
 

@@ -103,11 +103,12 @@ ROWS_PER_FILE = 500_000
 def spread_for_write(
     df: DataFrame, sizes: dict[tuple, int], keys: list[str] = INGEST_KEYS, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """``df`` laid out for a partitioned write: each partition value goes to
-    ``ceil(rows / rows_per_file)`` tasks, chosen by a hash of the whole row, so a
-    small hour becomes one file and a hot hour is split instead of landing on one
-    task.  This does not rely on adaptive execution, which a streaming query with
-    state turns off."""
+    """``df`` laid out for a partitioned write: each partition value is cut into
+    ``ceil(rows / rows_per_file)`` pieces by a hash of the whole row, and each
+    piece goes to one task, so a small hour becomes one file and a hot hour is
+    split instead of landing on one task.  A task may write several small hours;
+    the task count stays within twice the cluster's parallelism.  This does not
+    rely on adaptive execution, which a streaming query with state turns off."""
     if not sizes:
         return df
     buckets = {k: max(1, -(-n // rows_per_file)) for k, n in sizes.items()}
@@ -119,7 +120,8 @@ def spread_for_write(
             pairs += [F.lit("/".join(k)), F.lit(b)]
         n = F.coalesce(F.try_element_at(F.create_map(*pairs), F.concat_ws("/", *keys)), F.lit(1))
         salt = F.pmod(F.xxhash64(*df.columns), n)
-    return df.repartition(sum(buckets.values()), *keys, salt)
+    tasks = min(sum(buckets.values()), 2 * df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(max(tasks, 1), *keys, salt)
 
 
 def conform(df: DataFrame, table_columns: list[str], types: dict[str, str]) -> DataFrame:
