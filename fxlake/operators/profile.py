@@ -21,8 +21,10 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         # Plain decimal text without exponent or trailing zeros.
-        plain = c.cast("decimal(38,18)").cast("string")
-        return F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+        plain = c.try_cast("decimal(38,18)").cast("string")
+        trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+        # Magnitudes beyond 1e20 do not fit the decimal; write them unabridged.
+        return F.coalesce(trimmed, c.try_cast("decimal(38,0)").cast("string"), c.cast("string"))
     return c.cast("string")
 
 

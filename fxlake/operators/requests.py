@@ -92,9 +92,9 @@ def load_by_hour(requests: DataFrame) -> DataFrame:
 
 def requested_vs_landed_by_hour(requests: DataFrame, trades: DataFrame) -> DataFrame:
     """Trades asked for (accepted requests) and trades landed (by trade time) per hour."""
+    # Every request's hour appears; only accepted requests carry trades (n > 0).
     asked = (
         with_request_size(requests)
-        .where(F.col("http_status") == ACCEPTED)
         .groupBy(F.date_trunc("hour", "requested_at").alias("hour_start"))
         .agg(F.sum("n").alias("trades_requested"))
     )

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from fxlake.operators import rates
 from fxlake.operators.lookups import attach_code_description, attach_currency_fields, attach_exchange_code
 from fxlake.plans.common import table, trades_from_archive
-from fxlake.session import new_run_dir
+from fxlake.session import materialize, new_run_dir
 from fxlake.sources import documents
+from fxlake.sources.tables import spread_small_input
 
 
 def rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.fx_rate_history(table(spark, data_dir, "rate_docs"))
+    """The rate history from the stored documents, computed once per job and
+    checkpointed: every lookup joins it several times."""
+    return materialize(documents.fx_rate_history(spread_small_input(table(spark, data_dir, "rate_docs"))))
 
 
 def write_rate_history(history: DataFrame, path: str) -> None:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -53,3 +53,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def new_database_name(prefix: str = "fx") -> str:
     """A catalog database name that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored under the work root (a reliable
+    checkpoint), so later size checks and joins read the stored rows instead of
+    recomputing the plan, and executor loss cannot lose them."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
