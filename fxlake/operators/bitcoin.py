@@ -21,34 +21,58 @@ def latest_prices(spot_quotes: DataFrame) -> DataFrame:
     return spot_quotes.groupBy("currency").agg(F.max_by("price", "quoted_at").alias("price"))
 
 
-def attach_latest_price(trades: DataFrame, spot_quotes: DataFrame, currency_col: str = "base_currency") -> DataFrame:
-    """Adds ``btc_price``: the latest spot price of the trade's currency."""
+def _checked_price(price: Column, on_missing: str, what: Column) -> Column:
+    """``price``, or for a missing or zero price null (``on_missing="null"``) or a
+    job failure (``on_missing="error"``)."""
+    if on_missing not in ("error", "null"):
+        raise ValueError("on_missing must be 'error' or 'null'")
+    if on_missing == "null":
+        return price
+    bad = price.isNull() | (price == 0)
+    return F.when(bad, F.raise_error(F.concat(F.lit("no bitcoin price for "), what))).otherwise(price)
+
+
+def attach_latest_price(
+    trades: DataFrame, spot_quotes: DataFrame, currency_col: str = "base_currency", on_missing: str = "null"
+) -> DataFrame:
+    """Adds ``btc_price``: the latest spot price of the trade's currency; null when
+    the currency has no quotes, or an error with ``on_missing="error"``."""
     latest = bounded_broadcast(
-        latest_prices(spot_quotes).select(F.col("currency").alias("_c"), F.col("price").alias("btc_price"))
+        latest_prices(spot_quotes).select(F.col("currency").alias("_c"), F.col("price").alias("_p"))
     )
-    return trades.join(latest, trades[currency_col] == latest["_c"], "left").drop("_c")
+    joined = trades.join(latest, trades[currency_col] == latest["_c"], "left")
+    what = F.coalesce(F.col(currency_col), F.lit("null"))
+    return joined.withColumn("btc_price", _checked_price(F.col("_p"), on_missing, what)).drop("_c", "_p")
 
 
 def attach_close_on_date(
-    trades: DataFrame, closes: DataFrame, currency_col: str = "base_currency", date_col: Column | None = None
+    trades: DataFrame,
+    closes: DataFrame,
+    currency_col: str = "base_currency",
+    date_col: Column | None = None,
+    on_missing: str = "null",
 ) -> DataFrame:
-    """Adds ``btc_close``: the close of the currency on exactly that date."""
+    """Adds ``btc_close``: the close of the currency on exactly that date; null
+    when there is none, or an error with ``on_missing="error"``."""
     if date_col is None:
         date_col = F.to_date("timestamp")
     t = trades.withColumn("_td", date_col)
     c = bounded_broadcast(
-        closes.select(F.col("currency").alias("_c"), F.col("price_date").alias("_pd"), F.col("price").alias("btc_close"))
+        closes.select(F.col("currency").alias("_c"), F.col("price_date").alias("_pd"), F.col("price").alias("_p"))
     )
-    return t.join(c, (t[currency_col] == c["_c"]) & (t["_td"] == c["_pd"]), "left").drop("_c", "_pd", "_td")
+    joined = t.join(c, (t[currency_col] == c["_c"]) & (t["_td"] == c["_pd"]), "left")
+    what = F.concat_ws(" ", F.col(currency_col), F.col("_td").cast("string"))
+    return joined.withColumn("btc_close", _checked_price(F.col("_p"), on_missing, what)).drop("_c", "_pd", "_td", "_p")
 
 
 def _nonzero(price: Column) -> Column:
     return F.when(price != 0, price)
 
 
-def amount_to_btc(amount: Column, price: Column) -> Column:
-    """``amount / price`` rounded half up to 12 places, decimal(38,12); null for a
-    null or zero price."""
+def amount_to_btc(amount: Column, price: Column, on_missing: str = "error") -> Column:
+    """``amount / price`` rounded half up to 12 places, decimal(38,12).  A null or
+    zero price fails the job, or gives null with ``on_missing="null"``."""
+    price = _checked_price(price, on_missing, F.lit("a conversion to bitcoin"))
     quotient = amount.cast("decimal(18,0)") / _nonzero(price).cast(PRICE_TYPE)
     return F.round(quotient, 12).cast("decimal(38,12)")
 
@@ -58,8 +82,10 @@ def stand_in_coins(volume: Column) -> Column:
     return (volume.cast("decimal(18,0)") / F.lit(100000)).cast(COIN_TYPE)
 
 
-def btc_to_amount(coins: Column, price: Column) -> Column:
-    """``coins * price``, exact, decimal(37,12); null for a null or zero price."""
+def btc_to_amount(coins: Column, price: Column, on_missing: str = "error") -> Column:
+    """``coins * price``, exact, decimal(37,12).  A null or zero price fails the
+    job, or gives null with ``on_missing="null"``."""
+    price = _checked_price(price, on_missing, F.lit("a conversion from bitcoin"))
     return coins.cast(COIN_TYPE) * _nonzero(price).cast(PRICE_TYPE)
 
 

@@ -27,6 +27,20 @@ def _one() -> Column:
     return F.lit(1).cast(RATE_TYPE)
 
 
+ON_MISSING = ("error", "null")
+
+
+def missing_rate(rate: Column, same: Column, on_missing: str, what: Column) -> Column:
+    """``rate``, or for a missing rate (no snapshot, target absent, zero rate)
+    either null (``on_missing="null"``) or a job failure naming the lookup
+    (``on_missing="error"``, the behaviour of a per-trade rate client)."""
+    if on_missing not in ON_MISSING:
+        raise ValueError(f"on_missing must be one of {ON_MISSING}")
+    if on_missing == "null":
+        return rate
+    return F.when(rate.isNull() & ~F.coalesce(same, F.lit(False)), F.raise_error(F.concat(F.lit("no rate for "), what))).otherwise(rate)
+
+
 def snapshot_bounds(history: DataFrame) -> DataFrame:
     """``base_currency, first_date, last_date`` of each base's snapshots."""
     return history.groupBy(F.col("base_currency").alias("_b")).agg(
@@ -79,12 +93,14 @@ def rate_asof(
     date_col: Column | None = None,
     rate_name: str = "rate",
     snapshot_name: str = "snapshot_date",
+    on_missing: str = "error",
 ) -> DataFrame:
     """Adds the as-of snapshot date and the rate of the pair in that snapshot.
 
     Same base and target: rate 1 and no snapshot date, even for unknown codes.
-    A target missing from the chosen snapshot gives a null rate (older
-    snapshots are not searched).  Null codes or dates give null."""
+    A target missing from the chosen snapshot (older snapshots are not
+    searched), no snapshot at all, or a null code or date is a missing rate:
+    an error by default, or null with ``on_missing="null"``."""
     if date_col is None:
         date_col = F.to_date("timestamp")
     same = F.col(base_col) == F.col(target_col)
@@ -97,7 +113,9 @@ def rate_asof(
         & (with_snap[target_col] == rates["_rt"]),
         "left",
     )
-    return joined.withColumn(rate_name, F.when(same, _one()).otherwise(F.col("_h_rate"))).withColumn(
+    what = F.concat_ws(" ", F.col(base_col), F.col(target_col), F.col("snapshot_date").cast("string"))
+    rate = missing_rate(F.when(same, _one()).otherwise(F.col("_h_rate")), same, on_missing, what)
+    return joined.withColumn(rate_name, rate).withColumn(
         snapshot_name, F.when(same, F.lit(None).cast("date")).otherwise(F.col("snapshot_date"))
     ).drop("_rd", "_rb", "_rt", "_h_rate", *(["snapshot_date"] if snapshot_name != "snapshot_date" else []))
 
@@ -108,9 +126,11 @@ def rate_on_date(
     base_col: str = "base_currency",
     target_col: str = "target_currency",
     date_col: Column | None = None,
+    on_missing: str = "error",
 ) -> DataFrame:
     """Adds ``rate``: the pair's rate published exactly on the date; 1 for the
-    same base and target; otherwise null without falling back."""
+    same base and target; otherwise missing without falling back to an earlier
+    date (an error, or null with ``on_missing="null"``)."""
     if date_col is None:
         date_col = F.to_date("timestamp")
     t = trades.withColumn("_td", date_col)
@@ -119,9 +139,9 @@ def rate_on_date(
         rates, (t[base_col] == rates["_rb"]) & (t["_td"] == rates["_rd"]) & (t[target_col] == rates["_rt"]), "left"
     )
     same = F.col(base_col) == F.col(target_col)
-    return joined.withColumn("rate", F.when(same, _one()).otherwise(F.col("_h_rate"))).drop(
-        "_rd", "_rb", "_rt", "_h_rate", "_td"
-    )
+    what = F.concat_ws(" ", F.col(base_col), F.col(target_col), F.col("_td").cast("string"))
+    rate = missing_rate(F.when(same, _one()).otherwise(F.col("_h_rate")), same, on_missing, what)
+    return joined.withColumn("rate", rate).drop("_rd", "_rb", "_rt", "_h_rate", "_td")
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
@@ -133,8 +153,15 @@ def latest_snapshot(history: DataFrame) -> DataFrame:
     )
 
 
-def rate_latest(trades: DataFrame, history: DataFrame, base_col: str = "base_currency", target_col: str = "target_currency") -> DataFrame:
-    """Adds ``rate`` from the latest snapshot of the base; 1 for same codes."""
+def rate_latest(
+    trades: DataFrame,
+    history: DataFrame,
+    base_col: str = "base_currency",
+    target_col: str = "target_currency",
+    on_missing: str = "error",
+) -> DataFrame:
+    """Adds ``rate`` from the latest snapshot of the base; 1 for same codes; a
+    missing rate is an error, or null with ``on_missing="null"``."""
     snap = bounded_broadcast(
         latest_snapshot(history).select(
             F.col("base_currency").alias("_rb"), F.col("target_currency").alias("_rt"), F.col("rate").alias("_h_rate")
@@ -142,7 +169,9 @@ def rate_latest(trades: DataFrame, history: DataFrame, base_col: str = "base_cur
     )
     joined = trades.join(snap, (trades[base_col] == snap["_rb"]) & (trades[target_col] == snap["_rt"]), "left")
     same = F.col(base_col) == F.col(target_col)
-    return joined.withColumn("rate", F.when(same, _one()).otherwise(F.col("_h_rate"))).drop("_rb", "_rt", "_h_rate")
+    what = F.concat_ws(" ", F.col(base_col), F.col(target_col), F.lit("latest"))
+    rate = missing_rate(F.when(same, _one()).otherwise(F.col("_h_rate")), same, on_missing, what)
+    return joined.withColumn("rate", rate).drop("_rb", "_rt", "_h_rate")
 
 
 def rates_for_base(trades: DataFrame, history: DataFrame, base_col: str = "base_currency") -> DataFrame:

@@ -40,7 +40,7 @@ def assemble_records(tickets: DataFrame, history: DataFrame, exchanges: DataFram
     placement date, 1 for same codes), ``currency_pair``, ``volume_text``,
     ``timestamp_text``, ``trade_code`` and ``exchange_code``."""
     with_rate = rates.rate_asof(
-        tickets, history, date_col=F.to_date("placed_at"), rate_name="_rate", snapshot_name="_snap"
+        tickets, history, date_col=F.to_date("placed_at"), rate_name="_rate", snapshot_name="_snap", on_missing="null"
     )
     with_exchange = attach_exchange_code(with_rate, exchanges)
     return with_exchange.select(

@@ -50,24 +50,24 @@ def btc_close_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notional_to_btc_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = bitcoin.attach_latest_price(_trades(spark, data_dir), _spot_quotes(spark, data_dir))
-    return out.select("seq_no", bitcoin.amount_to_btc(F.col("volume"), F.col("btc_price")).alias("btc_amount"))
+    return out.select("seq_no", bitcoin.amount_to_btc(F.col("volume"), F.col("btc_price"), on_missing="null").alias("btc_amount"))
 
 
 def notional_to_btc_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     out = bitcoin.attach_close_on_date(_trades(spark, data_dir), _closes(spark, data_dir))
-    return out.select("seq_no", bitcoin.amount_to_btc(F.col("volume"), F.col("btc_close")).alias("btc_amount"))
+    return out.select("seq_no", bitcoin.amount_to_btc(F.col("volume"), F.col("btc_close"), on_missing="null").alias("btc_amount"))
 
 
 def btc_to_currency_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = bitcoin.attach_latest_price(_trades(spark, data_dir), _spot_quotes(spark, data_dir))
     coins = bitcoin.stand_in_coins(F.col("volume"))
-    return out.select("seq_no", coins.alias("coins"), bitcoin.btc_to_amount(coins, F.col("btc_price")).alias("amount"))
+    return out.select("seq_no", coins.alias("coins"), bitcoin.btc_to_amount(coins, F.col("btc_price"), on_missing="null").alias("amount"))
 
 
 def btc_to_currency_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     out = bitcoin.attach_close_on_date(_trades(spark, data_dir), _closes(spark, data_dir))
     coins = bitcoin.stand_in_coins(F.col("volume"))
-    return out.select("seq_no", coins.alias("coins"), bitcoin.btc_to_amount(coins, F.col("btc_close")).alias("amount"))
+    return out.select("seq_no", coins.alias("coins"), bitcoin.btc_to_amount(coins, F.col("btc_close"), on_missing="null").alias("amount"))
 
 
 def btc_close_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:

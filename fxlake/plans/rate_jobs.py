@@ -48,17 +48,17 @@ def _trades_with_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_for_pair_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = rates.rate_asof(_trades_with_codes(spark, data_dir), rate_history(spark, data_dir))
+    out = rates.rate_asof(_trades_with_codes(spark, data_dir), rate_history(spark, data_dir), on_missing="null")
     return out.select("seq_no", "snapshot_date", "rate")
 
 
 def rate_for_pair_exact_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = rates.rate_on_date(_trades_with_codes(spark, data_dir), rate_history(spark, data_dir))
+    out = rates.rate_on_date(_trades_with_codes(spark, data_dir), rate_history(spark, data_dir), on_missing="null")
     return out.select("seq_no", "rate")
 
 
 def rate_for_pair_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = rates.rate_latest(_trades_with_codes(spark, data_dir), rate_history(spark, data_dir))
+    out = rates.rate_latest(_trades_with_codes(spark, data_dir), rate_history(spark, data_dir), on_missing="null")
     return out.select("seq_no", "rate")
 
 
@@ -72,14 +72,14 @@ def _same() -> F.Column:
 
 
 def convert_volume_float(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = rates.rate_asof(_trades_with_codes(spark, data_dir), rate_history(spark, data_dir))
+    out = rates.rate_asof(_trades_with_codes(spark, data_dir), rate_history(spark, data_dir), on_missing="null")
     return out.select("seq_no", rates.convert_float(F.col("volume"), F.col("rate"), _same()).alias("converted"))
 
 
 def convert_volume_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = _trades_with_codes(spark, data_dir)
     rates.require_exact_amount(trades, "volume")
-    out = rates.rate_asof(trades, rate_history(spark, data_dir))
+    out = rates.rate_asof(trades, rate_history(spark, data_dir), on_missing="null")
     return out.select("seq_no", rates.convert_exact(F.col("volume"), F.col("rate"), _same()).alias("converted"))
 
 
@@ -96,7 +96,7 @@ def rate_path_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_rate_check(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
-    out = rates.rate_asof(_trades_with_codes(spark, data_dir), rate_history(spark, data_dir), rate_name="asof_rate")
+    out = rates.rate_asof(_trades_with_codes(spark, data_dir), rate_history(spark, data_dir), rate_name="asof_rate", on_missing="null")
     rel = F.try_divide(F.abs(F.col("current_rate") - F.col("asof_rate").cast("double")), F.col("asof_rate").cast("double"))
     return (
         out.where(F.col("current_rate").isNotNull() & F.col("asof_rate").isNotNull())
@@ -111,8 +111,8 @@ def enriched_trades(
     """Trades with as-of rate, converted amount, USD rate and notional, code text,
     currency names and resolved exchange code."""
     t = trades.withColumn("_usd", F.lit("USD")).withColumn("exchange_name", F.col("stock_exchange.name"))
-    t = rates.rate_asof(t, history, rate_name="asof_rate", snapshot_name="_snap")
-    t = rates.rate_asof(t, history, target_col="_usd", rate_name="usd_rate", snapshot_name="_usd_snap")
+    t = rates.rate_asof(t, history, rate_name="asof_rate", snapshot_name="_snap", on_missing="null")
+    t = rates.rate_asof(t, history, target_col="_usd", rate_name="usd_rate", snapshot_name="_usd_snap", on_missing="null")
     t = attach_code_description(t, trade_codes)
     t = attach_currency_fields(t, currencies, "name", {"base_currency": "base", "target_currency": "target"})
     t = attach_exchange_code(t, exchanges)
@@ -149,7 +149,7 @@ def usd_notional_by_region_day(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("timestamp").isNotNull()
     )
     t = trades.withColumn("_usd", F.lit("USD"))
-    t = rates.rate_asof(t, rate_history(spark, data_dir), target_col="_usd", rate_name="usd_rate", snapshot_name="_s")
+    t = rates.rate_asof(t, rate_history(spark, data_dir), target_col="_usd", rate_name="usd_rate", snapshot_name="_s", on_missing="null")
     notional = F.col("volume").cast("double") * F.col("usd_rate").cast("double")
     return (
         t.withColumn("_n", notional)
@@ -171,7 +171,7 @@ def top_pairs_by_notional(spark: SparkSession, data_dir: str, top: int = 5) -> D
         (F.col("status") == "FILLED") & F.col("timestamp").isNotNull() & F.col("currency_pair").isNotNull()
     )
     t = trades.withColumn("_usd", F.lit("USD"))
-    t = rates.rate_asof(t, rate_history(spark, data_dir), target_col="_usd", rate_name="usd_rate", snapshot_name="_s")
+    t = rates.rate_asof(t, rate_history(spark, data_dir), target_col="_usd", rate_name="usd_rate", snapshot_name="_s", on_missing="null")
     notional = F.col("volume").cast("double") * F.col("usd_rate").cast("double")
     daily = t.groupBy(F.to_date("timestamp").alias("trade_date"), "currency_pair").agg(
         F.coalesce(F.sum(notional), F.lit(0.0)).alias("usd_notional")

@@ -86,7 +86,7 @@ def enrich_trade_stream_with_rates(spark: SparkSession, data_dir: str) -> DataFr
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         history = batch.sparkSession.read.parquet(history_path)
-        joined = rates.rate_asof(batch.select("seq_no", "base_currency", "target_currency", "timestamp"), history)
+        joined = rates.rate_asof(batch.select("seq_no", "base_currency", "target_currency", "timestamp"), history, on_missing="null")
         joined.select("seq_no", "snapshot_date", "rate", F.lit(batch_id).cast("bigint").alias("_batch")).write.mode(
             "append"
         ).parquet(out)

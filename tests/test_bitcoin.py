@@ -57,14 +57,18 @@ def test_conversions_are_exact_and_guard_zero(spark):
         "id long, volume long, price decimal(18,4)",
     )
     coins = bitcoin.stand_in_coins(F.col("volume"))
-    out = {r.id: r for r in df.select("id", bitcoin.amount_to_btc(F.col("volume"), F.col("price")).alias("btc"),
-                                       coins.alias("coins"), bitcoin.btc_to_amount(coins, F.col("price")).alias("amount")).collect()}
+    out = {r.id: r for r in df.select("id", bitcoin.amount_to_btc(F.col("volume"), F.col("price"), "null").alias("btc"),
+                                       coins.alias("coins"), bitcoin.btc_to_amount(coins, F.col("price"), "null").alias("amount")).collect()}
     assert out[1].btc == (Decimal(100000) / Decimal("95000.1234")).quantize(Decimal("1e-12"), ROUND_HALF_UP)
     assert out[4].btc == Decimal("2.333333333333")
     assert out[2].btc is None and out[2].amount is None and out[3].btc is None
     assert out[1].coins == Decimal("1.00000000") and out[1].amount == Decimal("95000.1234")
-    schema = df.select(bitcoin.btc_to_amount(coins, F.col("price")).alias("a")).schema["a"].dataType.simpleString()
+    schema = df.select(bitcoin.btc_to_amount(coins, F.col("price"), "null").alias("a")).schema["a"].dataType.simpleString()
     assert schema == "decimal(37,12)"
+    import pytest
+
+    with pytest.raises(Exception, match="no bitcoin price"):
+        df.select(bitcoin.amount_to_btc(F.col("volume"), F.col("price")).alias("btc")).collect()
 
 
 def test_moving_average_skips_missing_days(spark):

@@ -83,7 +83,7 @@ def test_asof_uses_newest_snapshot_of_the_base(spark):
         (7, "USD", None, ts(8), 10),
         (8, "USD", "EUR", None, 10),
     ])
-    got = {r.seq_no: (r.snapshot_date, r.rate) for r in rates.rate_asof(trades, _hist(spark, HIST)).collect()}
+    got = {r.seq_no: (r.snapshot_date, r.rate) for r in rates.rate_asof(trades, _hist(spark, HIST), on_missing="null").collect()}
     assert got == {
         1: (D(2025, 2, 7), Decimal("0.9700000000")),
         2: (D(2025, 2, 10), None),
@@ -99,15 +99,15 @@ def test_asof_uses_newest_snapshot_of_the_base(spark):
 def test_exact_and_latest(spark):
     ts = _noon
     trades = _trades(spark, [(1, "USD", "EUR", ts(8), 1), (2, "USD", "EUR", ts(10), 1), (3, "USD", "GBP", ts(1), 1), (4, "AAA", "AAA", None, 1)])
-    exact = {r.seq_no: r.rate for r in rates.rate_on_date(trades, _hist(spark, HIST)).collect()}
+    exact = {r.seq_no: r.rate for r in rates.rate_on_date(trades, _hist(spark, HIST), on_missing="null").collect()}
     assert exact == {1: None, 2: Decimal("0.9600000000"), 3: None, 4: Decimal("1.0000000000")}
-    latest = {r.seq_no: r.rate for r in rates.rate_latest(trades, _hist(spark, HIST)).collect()}
+    latest = {r.seq_no: r.rate for r in rates.rate_latest(trades, _hist(spark, HIST), on_missing="null").collect()}
     assert latest == {1: None, 2: None, 3: Decimal("0.8100000000"), 4: Decimal("1.0000000000")}
 
 
 def test_asof_matches_brute_force_on_archive(spark, odd_dir, history, expected_history):
     trades = landed_trades(read_messages(spark, odd_dir)).select("seq_no", "base_currency", "target_currency", "timestamp")
-    got = {r.seq_no: (r.snapshot_date, r.rate) for r in rates.rate_asof(trades, history).collect()}
+    got = {r.seq_no: (r.snapshot_date, r.rate) for r in rates.rate_asof(trades, history, on_missing="null").collect()}
     exp = brute.landed_trades(odd_dir)
     assert len(got) == len(exp)
     for seq, t in exp.items():
@@ -115,6 +115,14 @@ def test_asof_matches_brute_force_on_archive(spark, odd_dir, history, expected_h
         assert got[seq] == brute.asof(expected_history, t["base_currency"], t["target_currency"], day), seq
 
 
+def test_missing_rate_fails_by_default(spark):
+    trades = _trades(spark, [(1, "USD", "EUR", _noon(8), 1), (2, "USD", "GBP", _noon(10), 1)])
+    with pytest.raises(Exception, match="no rate for USD GBP 2025-02-10"):
+        rates.rate_asof(trades, _hist(spark, HIST)).select("rate").collect()
+    ok = rates.rate_asof(trades.where(F.col("seq_no") == 1), _hist(spark, HIST)).select("rate").collect()
+    assert ok[0].rate == Decimal("0.9700000000")
+
+
 def test_rates_for_base_one_row_per_target(spark):
     trades = _trades(spark, [(1, "USD", "EUR", dt.datetime(2025, 2, 8, 1), 1), (2, "USD", "EUR", dt.datetime(2025, 2, 1), 1)])
     got = sorted((r.seq_no, r.rate_target, r.snapshot_date) for r in rates.rates_for_base(trades, _hist(spark, HIST)).collect())
