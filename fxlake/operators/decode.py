@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxlake.functions.json_text import (
     finite_double,
@@ -173,10 +174,30 @@ def quarantined_from_parsed(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _groupable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(dtype, T.StructType):
+        return all(_groupable(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _groupable(dtype.elementType)
+    return True
+
+
+def one_per_seq_no(df: DataFrame) -> DataFrame:
+    """One row per ``seq_no``.  Copies of a sequence number are equal rows, so
+    distinct rows are distinct sequence numbers: grouping on the whole row runs
+    as a hash aggregate that drops copies map-side, where keeping the first row
+    per ``seq_no`` would sort every partition.  Rows holding a map cannot be
+    grouped on and fall back to the latter."""
+    if all(_groupable(f.dataType) for f in df.schema.fields):
+        return df.distinct()
+    return df.dropDuplicates(["seq_no"])
+
+
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per ``seq_no``.  Copies of a sequence number are equal, so any copy
-    may stand for it; Spark combines them map-side before the shuffle."""
-    return messages.dropDuplicates(["seq_no"])
+    """One row per ``seq_no`` of stream records (copies are equal rows)."""
+    return one_per_seq_no(messages)
 
 
 def landed_trades(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -192,4 +213,4 @@ def landed_trades(messages: DataFrame, columns: list[str] | None = None) -> Data
     if columns is not None:
         keep = ["seq_no", *[c for c in trades.columns if c in columns and c != "seq_no"]]
         trades = trades.select(*keep)
-    return trades.dropDuplicates(["seq_no"])
+    return one_per_seq_no(trades)

@@ -79,9 +79,9 @@ def rate_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_landed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    skip = {"trade_code_dict", "stock_exchange"}
-    trades = trades_from_archive(spark, data_dir)
-    return profile.profile_columns(trades, [c for c in TRADE_COLUMNS if c not in skip])
+    columns = [c for c in TRADE_COLUMNS if c not in {"trade_code_dict", "stock_exchange"}]
+    trades = trades_from_archive(spark, data_dir, columns)
+    return profile.profile_columns(trades, columns)
 
 
 def currency_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
