@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,33 @@ def object_fields(text: Column, fields: Sequence[str]) -> Column:
     return _single(text, element)
 
 
+def single_object_rows(
+    df: DataFrame,
+    text_col: str,
+    fields: Sequence[str] = (),
+    name: str = "_raw",
+    element: T.DataType | None = None,
+    keep_invalid: bool = False,
+) -> DataFrame:
+    """Rows of ``df`` whose ``text_col`` is exactly one JSON object, with ``name``
+    holding the named fields as raw text (or the object parsed as ``element``).
+    With ``keep_invalid`` every row stays and ``name`` is null where the text is
+    not one object.
+
+    The value comes out of a generator (``explode`` of the one-element array),
+    so the parse runs once per row: later filters on the fields cannot be pushed
+    below a generator, where the optimizer would otherwise substitute the whole
+    parse into every predicate that reads a field."""
+    if element is None:
+        element = T.StructType([T.StructField(f, T.StringType()) for f in fields] or [T.StructField("_", T.StringType())])
+    wrapped = F.concat(F.lit("["), F.col(text_col), F.lit("]"))
+    parsed = df.withColumn("_arr", F.from_json(wrapped, T.ArrayType(element), STRICT))
+    one = (F.size("_arr") == 1) & F.col(text_col).rlike(_ENDS_WITH_BRACE)
+    generator = F.explode_outer if keep_invalid else F.explode
+    rows = parsed.select(*df.columns, generator(F.when(one, F.col("_arr"))).alias(name))
+    return rows if keep_invalid else rows.where(F.col(name).isNotNull())
+
+
 def object_as_map(text: Column, value_type: str = "string") -> Column:
     """All top-level entries of a single JSON object as a map in text order, or
     null when ``text`` is not exactly one object."""

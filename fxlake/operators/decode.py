@@ -17,6 +17,7 @@ from fxlake.functions.json_text import (
     integer_text,
     iso_date,
     object_fields,
+    single_object_rows,
     wire_timestamp,
 )
 from fxlake.functions.time_keys import INGEST_KEYS, ingest_time_columns
@@ -146,7 +147,7 @@ def trades_from_records(
     JSON text.  Redelivered copies are not removed here.
     """
     wanted = list(WIRE_FIELDS) if fields is None else [f for f in WIRE_FIELDS if f in fields]
-    parsed = parse_records(messages, [*wanted, *extra_fields])
+    parsed = single_object_rows(messages, "payload", [*wanted, *extra_fields])
     return typed_trades(parsed, wanted, list(extra_fields), ingest_clock)
 
 

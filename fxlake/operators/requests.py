@@ -14,17 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fxlake.functions.json_text import STRICT
+from fxlake.functions.json_text import single_object_rows
 
 ACCEPTED = 202
 
 
-def request_size(body: Column) -> Column:
-    """Trades asked for by a request body, per the producer's rule (bigint)."""
-    element = T.StructType([T.StructField("trade_executions", T.VariantType())])
-    arr = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(element), STRICT)
-    is_object = (F.size(arr) == 1) & F.try_element_at(arr, F.lit(1)).isNotNull() & body.rlike(r"\}[ \t\r\n]*$")
-    v = F.try_element_at(arr, F.lit(1))["trade_executions"]
+def _size_of(v: Column) -> Column:
+    """Trades asked for, from the ``trade_executions`` variant of a body that is
+    one JSON object (a null ``v`` means the key is absent)."""
     t = F.schema_of_variant(v)
     text = F.try_variant_get(v, "$", "string")
     number = F.try_variant_get(v, "$", "decimal(38,6)")
@@ -34,21 +31,23 @@ def request_size(body: Column) -> Column:
         F.when(number == 0, F.lit(1))
         .when(number == F.floor(number), F.greatest(number.try_cast("bigint"), F.lit(0)))
     )
-    size = (
-        F.when(~F.coalesce(is_object, F.lit(False)), F.lit(0))
-        .when(v.isNull() | (t == "VOID"), F.lit(1))
+    return (
+        F.when(v.isNull() | (t == "VOID"), F.lit(1))
         .when(t == "STRING", F.coalesce(from_text, F.lit(0)))
         .when(is_number, F.coalesce(from_number, F.lit(0)))
         .otherwise(F.lit(0))
     )
-    return size.cast("bigint")
 
 
 def with_request_size(requests: DataFrame) -> DataFrame:
-    """Adds ``n``: the trades an accepted request asks for; 0 for others."""
-    return requests.withColumn(
-        "n", F.when(F.col("http_status") == ACCEPTED, request_size(F.col("body"))).otherwise(F.lit(0).cast("bigint"))
-    )
+    """Adds ``n``: the trades an accepted request asks for; 0 for other requests
+    and for bodies that are not one JSON object."""
+    element = T.StructType([T.StructField("trade_executions", T.VariantType())])
+    parsed = single_object_rows(requests, "body", name="_body", element=element, keep_invalid=True)
+    n = F.when(
+        (F.col("http_status") == ACCEPTED) & F.col("_body").isNotNull(), _size_of(F.col("_body.trade_executions"))
+    ).otherwise(F.lit(0))
+    return parsed.withColumn("n", n.cast("bigint")).drop("_body")
 
 
 def expand_requests(requests: DataFrame) -> DataFrame:

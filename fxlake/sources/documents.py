@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.functions.json_text import iso_date, object_fields
+from fxlake.functions.json_text import iso_date, single_object_rows
 
 # Variant type names of JSON numbers, as schema_of_variant reports them.
 _NON_NUMBERS = ["STRING", "BOOLEAN", "VOID"]
@@ -34,10 +34,8 @@ def fx_rate_candidates(rate_docs: DataFrame) -> DataFrame:
     """Every positive numeric rate of every successful rate document:
     ``rate_date, base_currency, target_currency, rate, position, fetched_at, doc_id``.
     ``position`` is the key's 0-based place in the document's rates object."""
-    raw = object_fields(F.col("body"), ["base", "date", "rates"])
-    docs = rate_docs.where(F.col("http_status") == 200).select(
-        "doc_id", "fetched_at", raw.alias("raw")
-    ).where(F.col("raw").isNotNull())
+    ok = rate_docs.where(F.col("http_status") == 200).select("doc_id", "fetched_at", "body")
+    docs = single_object_rows(ok, "body", ["base", "date", "rates"], name="raw")
     rates = F.from_json(F.col("raw.rates"), "map<string,variant>")
     entries = docs.select(
         "doc_id",
@@ -77,10 +75,10 @@ def fx_rate_history(rate_docs: DataFrame) -> DataFrame:
 def btc_spot_candidates(btc_docs: DataFrame) -> DataFrame:
     """Spot quotes of successful ``currentprice`` documents:
     ``quoted_at, currency, price, fetched_at, doc_id``."""
-    raw = object_fields(F.col("body"), ["time", "bpi"])
-    docs = btc_docs.where((F.col("endpoint") == "currentprice") & (F.col("http_status") == 200)).select(
-        "doc_id", "fetched_at", raw.alias("raw")
-    ).where(F.col("raw").isNotNull())
+    ok = btc_docs.where((F.col("endpoint") == "currentprice") & (F.col("http_status") == 200)).select(
+        "doc_id", "fetched_at", "body"
+    )
+    docs = single_object_rows(ok, "body", ["time", "bpi"], name="raw")
     quoted_at = F.from_json(F.col("raw.time"), "struct<updatedISO:string>")["updatedISO"].try_cast("timestamp")
     entries = docs.select(
         "doc_id",
@@ -104,10 +102,10 @@ def btc_spot_quotes(btc_docs: DataFrame) -> DataFrame:
 def btc_close_candidates(btc_docs: DataFrame) -> DataFrame:
     """Daily closes of successful ``historical`` documents within the requested
     range: ``price_date, currency, price, fetched_at, doc_id``."""
-    raw = object_fields(F.col("body"), ["bpi"])
-    docs = btc_docs.where((F.col("endpoint") == "historical") & (F.col("http_status") == 200)).select(
-        "doc_id", "fetched_at", "currency", "range_start", "range_end", raw.alias("raw")
-    ).where(F.col("raw").isNotNull())
+    ok = btc_docs.where((F.col("endpoint") == "historical") & (F.col("http_status") == 200)).select(
+        "doc_id", "fetched_at", "currency", "range_start", "range_end", "body"
+    )
+    docs = single_object_rows(ok, "body", ["bpi"], name="raw")
     entries = docs.select(
         "doc_id",
         "fetched_at",

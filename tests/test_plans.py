@@ -68,3 +68,10 @@ def test_decoding_stays_in_whole_stage_codegen(spark, odd_dir):
     assert "isFinalPlan=true" in plan and "*(" in plan
     assert "EvalPython" not in plan
     assert "ReadSchema: struct<seq_no:bigint,payload:string>" in plan
+
+
+def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, odd_dir):
+    trades = landed_trades(read_messages(spark, odd_dir), ["region", "base_currency", "target_currency",
+                                                           "currency_pair", "status", "volume", "trade_code"])
+    plan = _plan(trade_reports.validate_trade_contract(trades))
+    assert plan.count("from_json(") == 1
