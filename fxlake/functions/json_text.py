@@ -61,23 +61,12 @@ def single_object_rows(
     return rows if keep_invalid else rows.where(F.col(name).isNotNull())
 
 
-def object_as_map(text: Column, value_type: str = "string") -> Column:
-    """All top-level entries of a single JSON object as a map in text order, or
-    null when ``text`` is not exactly one object."""
-    return _single(text, T._parse_datatype_string(f"map<string,{value_type}>"))
-
-
 def _single(text: Column, element: T.DataType) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
     arr = F.from_json(wrapped, T.ArrayType(element), STRICT)
     return F.when((F.size(arr) == 1) & text.rlike(_ENDS_WITH_BRACE), F.try_element_at(arr, F.lit(1)))
 
 
-def is_single_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object (NaN and Infinity allowed)."""
-    return object_fields(text, ["_"]).isNotNull()
-
-
 def finite_double(raw: Column) -> Column:
     """Raw JSON number text as a double; null for null, non-numbers, NaN and infinities."""
     v = raw.try_cast("double")

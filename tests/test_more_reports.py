@@ -6,7 +6,6 @@ import datetime as dt
 import math
 import statistics
 from collections import Counter, defaultdict
-from decimal import Decimal
 
 import pytest
 

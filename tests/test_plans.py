@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
-from fxlake.functions.time_keys import INGEST_KEYS
 from fxlake.operators import rates, trade_reports
 from fxlake.operators.decode import landed_trades
 from fxlake.operators.lookups import bounded_broadcast
