@@ -185,3 +185,23 @@ def test_stale_rates(spark, odd_dir, expected, history):
     got = {r.seq_no: r.rel_diff for r in rate_jobs.stale_rate_check(spark, odd_dir).collect()}
     assert set(got) == set(want) and all(_close(got[k], v) for k, v in want.items())
     assert want
+
+
+def test_export_writes_csv_with_header_and_replaces_earlier_output(spark, odd_dir, expected):
+    import glob
+    import os
+
+    from fxlake.plans import ingest_jobs
+    from fxlake.session import new_run_dir
+
+    folder = new_run_dir(spark, "export-test")
+    ingest_jobs.export_hourly_summary(spark, odd_dir, folder)
+    back = ingest_jobs.export_hourly_summary(spark, odd_dir, folder)
+    want = Counter((t["timestamp"].replace(minute=0, second=0, microsecond=0), t["status"])
+                   for t in expected.values() if t["timestamp"] is not None)
+    got = {(r.trade_hour.replace(tzinfo=UTC), r.status): r.trades for r in back.collect()}
+    assert got == dict(want)
+    files = glob.glob(os.path.join(folder.replace("file:", ""), "*.csv"))
+    assert len(files) == 1
+    with open(files[0], encoding="utf-8") as f:
+        assert f.readline().strip() == "trade_hour,status,trades"
