@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +56,13 @@ def publish_order_tickets(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 class FolderSender:
-    """Sends records by appending them to a Parquet file per task in a shared
-    folder; the file is written when the task's records are flushed."""
+    """Sends records by collecting a task's records and writing them as one
+    Parquet file per input partition in a shared folder.  The file is named by
+    the partition, written under a temporary name and moved into place, so a
+    retried task replaces its own earlier file instead of adding a second copy."""
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = folder.rstrip("/")
         self.keys: list[str] = []
         self.values: list[str] = []
 
@@ -68,18 +71,26 @@ class FolderSender:
         self.values.append(value)
 
     def flush(self) -> None:
-        if self.keys:
-            os.makedirs(self.folder, exist_ok=True)
-            batch = pa.table({"key": self.keys, "value": self.values})
-            pq.write_table(batch, f"{self.folder}/part-{uuid.uuid4().hex}.parquet")
-            self.keys, self.values = [], []
+        if not self.keys:
+            return
+        context = TaskContext.get()
+        part = context.partitionId() if context is not None else 0
+        fs, root = pafs.FileSystem.from_uri(self.folder)
+        fs.create_dir(root, recursive=True)
+        final = f"{root}/part-{part:05d}.parquet"
+        staging = f"{root}/.part-{part:05d}-{uuid.uuid4().hex}.tmp"
+        pq.write_table(pa.table({"key": self.keys, "value": self.values}), staging, filesystem=fs)
+        fs.move(staging, final)
+        self.keys, self.values = [], []
 
 
 def publish_with_retry_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publishes the assembled ticket records through a sender with up to 31 tries
     each and returns the delivery log (attempts and delivered per ticket)."""
     target = folder or new_run_dir(spark, "published_records")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
+    if target.startswith("file:") and not target.startswith("file://"):
+        target = "file://" + target[len("file:"):]
+    elif "://" not in target:
+        target = "file://" + target
     records = wire_records(spark, data_dir)
     return tickets.publish_with_retry(records, lambda: FolderSender(target))
