@@ -3,6 +3,8 @@ model.  Both train on the cluster with DataFrame aggregations and Spark MLlib.""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -36,8 +38,6 @@ def forecast_hourly_trades(trades: DataFrame, forecast_day: str, lookback_days:
     forecast is the median hourly count of the last ``lookback_days`` days: the
     constant that minimises absolute error when hours vary around a common level,
     and far steadier than last week's count for the same hour."""
-    import datetime
-
     start = (datetime.date.fromisoformat(forecast_day) - datetime.timedelta(days=lookback_days)).isoformat()
     history = hourly_counts(trades, start, forecast_day)
     level = history.agg(F.median(F.col("trades").cast("double")).alias("forecast_trades"))

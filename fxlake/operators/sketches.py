@@ -7,7 +7,7 @@ not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions.time_keys import seconds_between
@@ -67,7 +67,6 @@ def top_pairs(trades: DataFrame, top: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("trades")
     )
     best = counts.orderBy(F.col("trades").desc(), F.col("currency_pair").asc()).limit(top)
-    from pyspark.sql import Window
-
+    # The ranking window sees only the ``top`` rows kept above.
     rank = F.row_number().over(Window.orderBy(F.col("trades").desc(), F.col("currency_pair").asc()))
     return best.select(rank.alias("rank"), "currency_pair", "trades")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxlake.functions.time_keys import hour_start, seconds_between
+from fxlake.functions.time_keys import hour_start, ingest_hour_start, seconds_between
 from fxlake.operators.lookups import attach_code_description, bounded_broadcast, code_descriptions, trim_space
 
 FILLED = "FILLED"
@@ -318,7 +318,5 @@ def export_hourly_summary(trades: DataFrame) -> DataFrame:
 
 def ingest_hour_status_counts(trades: DataFrame) -> DataFrame:
     """Trades per ingest hour (from the partition values) and status."""
-    from fxlake.functions.time_keys import ingest_hour_start
-
     start = ingest_hour_start(F.col("ingest_year"), F.col("ingest_month"), F.col("ingest_day"), F.col("ingest_hour"))
     return trades.groupBy(start.alias("ingest_hour_start"), "status").agg(F.count(F.lit(1)).alias("trades"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxlake.operators import rates
@@ -163,8 +163,6 @@ def usd_notional_by_region_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pairs_by_notional(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    from pyspark.sql import Window
-
     trades = trades_from_archive(
         spark, data_dir, ["status", "timestamp", "currency_pair", "base_currency", "volume"]
     ).where(
