@@ -320,3 +320,22 @@ def ingest_hour_status_counts(trades: DataFrame) -> DataFrame:
     """Trades per ingest hour (from the partition values) and status."""
     start = ingest_hour_start(F.col("ingest_year"), F.col("ingest_month"), F.col("ingest_day"), F.col("ingest_hour"))
     return trades.groupBy(start.alias("ingest_hour_start"), "status").agg(F.count(F.lit(1)).alias("trades"))
+
+
+def late_trade_restatement(trades: DataFrame) -> DataFrame:
+    """Per arrival date and earlier trade date: the trades that arrived after
+    their trade date ended, with their volume and fills.  A report by arrival
+    date books these on the wrong day; a report by trade date restates the
+    earlier day by exactly these amounts."""
+    dated = trades.where(F.col("timestamp").isNotNull()).select(
+        F.to_date("arrived_at").alias("arrival_date"), trade_date().alias("trade_date"), "volume", "status"
+    )
+    return (
+        dated.where(F.col("trade_date") < F.col("arrival_date"))
+        .groupBy("arrival_date", "trade_date")
+        .agg(
+            F.count(F.lit(1)).alias("trades"),
+            F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"),
+            F.count_if(_is_filled()).alias("filled"),
+        )
+    )

@@ -118,3 +118,9 @@ def approx_notional_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.top_pairs(trades_from_archive(spark, data_dir, ["currency_pair"]))
+
+
+def late_trade_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trade_reports.late_trade_restatement(
+        trades_from_archive(spark, data_dir, ["arrived_at", "timestamp", "volume", "status"])
+    )

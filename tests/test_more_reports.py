@@ -205,3 +205,18 @@ def test_export_writes_csv_with_header_and_replaces_earlier_output(spark, odd_di
     assert len(files) == 1
     with open(files[0], encoding="utf-8") as f:
         assert f.readline().strip() == "trade_hour,status,trades"
+
+
+def test_late_trade_restatement(spark, odd_dir, expected):
+    want = defaultdict(lambda: [0, 0, 0])
+    for t in expected.values():
+        if t["timestamp"] is None:
+            continue
+        arrival, day = t["arrived_at"].date(), t["timestamp"].date()
+        if day < arrival:
+            g = want[(arrival, day)]
+            g[0] += 1
+            g[1] += t["volume"] or 0
+            g[2] += t["status"] == "FILLED"
+    got = {(r.arrival_date, r.trade_date): [r.trades, r.volume, r.filled] for r in trade_jobs.late_trade_restatement(spark, odd_dir).collect()}
+    assert got == dict(want) and want
