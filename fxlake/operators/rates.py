@@ -60,11 +60,29 @@ def snapshot_calendar(history: DataFrame) -> DataFrame:
     )
 
 
-def attach_snapshot_date(trades: DataFrame, history: DataFrame, base_col: str, date_col: Column) -> DataFrame:
+class SnapshotIndex:
+    """A rate history prepared for lookups: per-base bounds, the day calendar and
+    the rate rows, each size-checked for broadcast once, so several lookups of a
+    job share them."""
+
+    def __init__(self, history: DataFrame):
+        self.history = history
+        self.bounds = bounded_broadcast(snapshot_bounds(history))
+        self.calendar = bounded_broadcast(snapshot_calendar(history))
+        self.rates = _history_side(history)
+
+
+def _index(history: DataFrame | SnapshotIndex) -> SnapshotIndex:
+    return history if isinstance(history, SnapshotIndex) else SnapshotIndex(history)
+
+
+def attach_snapshot_date(
+    trades: DataFrame, history: DataFrame | SnapshotIndex, base_col: str, date_col: Column
+) -> DataFrame:
     """Adds ``snapshot_date``: the greatest rate date of the base on or before
     ``date_col``; null when there is none or the date or base is null."""
-    bounds = bounded_broadcast(snapshot_bounds(history))
-    calendar = bounded_broadcast(snapshot_calendar(history))
+    index = _index(history)
+    bounds, calendar = index.bounds, index.calendar
     t = trades.withColumn("_td", date_col)
     t = t.join(bounds, t[base_col] == bounds["_b"], "left")
     t = t.withColumn("_lookup", F.when(F.col("_td") >= F.col("_first"), F.least("_td", "_last"))).drop(
@@ -87,7 +105,7 @@ def _history_side(history: DataFrame) -> DataFrame:
 
 def rate_asof(
     trades: DataFrame,
-    history: DataFrame,
+    history: DataFrame | SnapshotIndex,
     base_col: str = "base_currency",
     target_col: str = "target_currency",
     date_col: Column | None = None,
@@ -104,8 +122,9 @@ def rate_asof(
     if date_col is None:
         date_col = F.to_date("timestamp")
     same = F.col(base_col) == F.col(target_col)
-    with_snap = attach_snapshot_date(trades, history, base_col, date_col)
-    rates = _history_side(history)
+    index = _index(history)
+    with_snap = attach_snapshot_date(trades, index, base_col, date_col)
+    rates = index.rates
     joined = with_snap.join(
         rates,
         (with_snap[base_col] == rates["_rb"])

@@ -111,8 +111,9 @@ def enriched_trades(
     """Trades with as-of rate, converted amount, USD rate and notional, code text,
     currency names and resolved exchange code."""
     t = trades.withColumn("_usd", F.lit("USD")).withColumn("exchange_name", F.col("stock_exchange.name"))
-    t = rates.rate_asof(t, history, rate_name="asof_rate", snapshot_name="_snap", on_missing="null")
-    t = rates.rate_asof(t, history, target_col="_usd", rate_name="usd_rate", snapshot_name="_usd_snap", on_missing="null")
+    index = rates.SnapshotIndex(history)
+    t = rates.rate_asof(t, index, rate_name="asof_rate", snapshot_name="_snap", on_missing="null")
+    t = rates.rate_asof(t, index, target_col="_usd", rate_name="usd_rate", snapshot_name="_usd_snap", on_missing="null")
     t = attach_code_description(t, trade_codes)
     t = attach_currency_fields(t, currencies, "name", {"base_currency": "base", "target_currency": "target"})
     t = attach_exchange_code(t, exchanges)
