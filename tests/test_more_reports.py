@@ -220,3 +220,18 @@ def test_late_trade_restatement(spark, odd_dir, expected):
             g[2] += t["status"] == "FILLED"
     got = {(r.arrival_date, r.trade_date): [r.trades, r.volume, r.filled] for r in trade_jobs.late_trade_restatement(spark, odd_dir).collect()}
     assert got == dict(want) and want
+
+
+def test_trades_in_ingest_hours(spark, odd_dir, expected):
+    from fxlake.plans import ingest_jobs
+
+    lo = dt.datetime(2025, 2, 10, tzinfo=UTC)
+    hi = dt.datetime(2025, 2, 11, tzinfo=UTC)
+    want = Counter(
+        (t["arrived_at"].replace(minute=0, second=0, microsecond=0), t["status"])
+        for t in expected.values()
+        if lo <= t["arrived_at"].replace(minute=0, second=0, microsecond=0) < hi
+    )
+    got = {(r.ingest_hour_start.replace(tzinfo=UTC), r.status): r.trades
+           for r in ingest_jobs.trades_in_ingest_hours(spark, odd_dir).collect()}
+    assert got == dict(want) and want
