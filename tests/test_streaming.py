@@ -197,3 +197,27 @@ def test_stream_enrichment_equals_batch(spark, odd_dir):
     streamed = {r.seq_no: (r.snapshot_date, r.rate) for r in stream_jobs.enrich_trade_stream_with_rates(spark, odd_dir).collect()}
     batch = {r.seq_no: (r.snapshot_date, r.rate) for r in rate_jobs.rate_for_pair_asof(spark, odd_dir).collect()}
     assert streamed == batch
+
+
+def test_minute_windows_over_several_batches(spark, odd_dir, archive_parts):
+    from fxlake.session import new_run_dir
+    from fxlake.sinks.changelog import run_to_completion
+    from fxlake.streaming import reports
+
+    folder = tempfile.mkdtemp(prefix="stream-windows-")
+    for i, part in enumerate(archive_parts):
+        _write_part(folder, f"trade_messages-{i}.parquet", part, 1_000 * (i + 1))
+    records = stream_parquet_files(spark, folder, "trade_messages*.parquet", max_files_per_trigger=1)
+    updates = reports.windowed_trade_counts(reports.decoded_records(records))
+    result = run_to_completion(spark, updates, new_run_dir(spark, "windows-test"), ["window_start", "currency_pair"])
+    want = defaultdict(lambda: [0, 0])
+    for t, arrived in _stream_inputs(odd_dir):
+        if t["timestamp"] is None or t["currency_pair"] is None:
+            continue
+        if (arrived - t["timestamp"]).total_seconds() > 600:
+            continue
+        g = want[(_floor_minute(t["timestamp"]), t["currency_pair"])]
+        g[0] += 1
+        g[1] += t["volume"] or 0
+    got = {(r.window_start.replace(tzinfo=UTC), r.currency_pair): [r.trades, r.volume] for r in result.collect()}
+    assert got == dict(want)
