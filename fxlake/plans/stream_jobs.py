@@ -36,16 +36,23 @@ def sliding_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions per broker.  The stream emits each session once the trade-time
-    watermark has passed its end (append mode: emitted rows are final).  When the
-    drained stream stops, sessions still open hold exactly the trades after the
-    broker's last emitted session, so a batch pass over that tail completes them."""
-    updates = reports.broker_sessions(_records(spark, data_dir))
-    closed = run_to_completion(spark, updates, new_run_dir(spark, "broker_sessions"), ["broker", "session_start"], "append")
-    closed = closed.persist()
+    use_utc(spark)
+    return sessions_until_drained(
+        spark, stream_messages(spark, data_dir), read_messages(spark, data_dir), new_run_dir(spark, "broker_sessions")
+    )
+
+
+def sessions_until_drained(spark: SparkSession, stream: DataFrame, records: DataFrame, run_dir: str) -> DataFrame:
+    """Sessions per broker over a stream of records that is run until drained.
+
+    The stream emits each session once the trade-time watermark has passed its
+    end (append mode: emitted rows are final).  When the drained stream stops,
+    sessions still open hold exactly the trades after the broker's last emitted
+    session, so a batch pass over that tail of ``records`` completes them."""
+    updates = reports.broker_sessions(reports.decoded_records(stream))
+    closed = run_to_completion(spark, updates, run_dir, ["broker", "session_start"], "append").persist()
     last_end = closed.groupBy(F.col("broker").alias("_b")).agg(F.max("session_end").alias("_last_end"))
-    trades = reports.decoded_records(read_messages(spark, data_dir))
-    tail = trades.withColumn("_b", trim_space(F.col("broker")))
+    tail = reports.decoded_records(records).withColumn("_b", trim_space(F.col("broker")))
     tail = tail.join(last_end, "_b", "left").where(
         F.col("_last_end").isNull() | (F.col("timestamp") > F.col("_last_end"))
     ).drop("_b", "_last_end")

@@ -221,3 +221,32 @@ def test_minute_windows_over_several_batches(spark, odd_dir, archive_parts):
         g[1] += t["volume"] or 0
     got = {(r.window_start.replace(tzinfo=UTC), r.currency_pair): [r.trades, r.volume] for r in result.collect()}
     assert got == dict(want)
+
+
+def test_sessions_close_across_batches_and_flush_at_the_end(spark, odd_dir, archive_parts):
+    from fxlake.session import new_run_dir
+
+    folder = tempfile.mkdtemp(prefix="stream-sessions-")
+    for i, part in enumerate(archive_parts):
+        _write_part(folder, f"trade_messages-{i}.parquet", part, 1_000 * (i + 1))
+    stream = stream_parquet_files(spark, folder, "trade_messages*.parquet", max_files_per_trigger=1)
+    records = read_messages(spark, odd_dir)
+    got = {(r.broker, r.session_start.replace(tzinfo=UTC)): (r.session_end.replace(tzinfo=UTC), r.trades)
+           for r in stream_jobs.sessions_until_drained(spark, stream, records, new_run_dir(spark, "sessions-test")).collect()}
+    per = defaultdict(list)
+    for t, _ in _stream_inputs(odd_dir):
+        if t["timestamp"] is not None and t["broker"] is not None:
+            per[brute.strip_ws(t["broker"])].append(t["timestamp"])
+    want = {}
+    gap = dt.timedelta(minutes=5)
+    for b, ts in per.items():
+        ts.sort()
+        start, last, n = ts[0], ts[0], 1
+        for x in ts[1:]:
+            if x - last > gap:
+                want[(b, start)] = (last + gap, n)
+                start, n = x, 0
+            last = x
+            n += 1
+        want[(b, start)] = (last + gap, n)
+    assert got == want
