@@ -250,3 +250,12 @@ def test_sessions_close_across_batches_and_flush_at_the_end(spark, odd_dir, arch
             n += 1
         want[(b, start)] = (last + gap, n)
     assert got == want
+
+
+def test_batch_transform_hook_applies_before_landing(spark, odd_dir):
+    target, _ = new_ingest_target(spark, "hook-test")
+    batch = read_messages(spark, odd_dir).dropDuplicates(["seq_no"])
+    LandTradeBatch(target, transform=lambda trades: trades.where(F.col("status") != "RFQ"))(batch, 0)
+    table = read_current(spark, target.trades)
+    assert table.where(F.col("status") == "RFQ").count() == 0
+    assert table.count() == landed_trades(batch).where(F.col("status") != "RFQ").count()
