@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,22 @@ def _fingerprint(links: DataFrame) -> tuple:
     return tuple(row)
 
 
+def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` rows the smallest row it reaches over the links ``a[i], b[i]``."""
+    root = list(range(size))
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = root[root[i]]
+            i = root[i]
+        return i
+
+    for x, y in zip(a.tolist(), b.tolist()):
+        x, y = find(x), find(y)
+        root[max(x, y)] = min(x, y)
+    return np.array([find(i) for i in range(size)], dtype=np.int64)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, root``: each linked node with the smallest node it can reach.
 

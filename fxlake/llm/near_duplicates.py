@@ -6,11 +6,12 @@ import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fxlake.llm.components import connected_components
+from fxlake.llm.components import connected_components, local_roots
 from fxlake.llm.storage import stored
 from fxlake.llm.words import mix, shingle_sets
 from fxlake.sources.tables import spread_small_input
@@ -19,9 +20,12 @@ from fxlake.sources.tables import spread_small_input
 BAND_ROWS = 8
 # Chance that a pair exactly at the similarity limit shares no bucket.
 MISS_CHANCE = 1e-5
-# Passes that compare each document with one bucket centre before all pairs
-# between groups still apart are compared.
-CENTRE_PASSES = 3
+# Passes that compare each document with one bucket centre, before documents of
+# groups still apart are compared with each other.
+CENTRE_PASSES = 2
+# Documents that one task compares with as many others, and shingles it looks at together.
+BLOCK_ROWS = 1_000
+BLOCK_SHINGLES = 4_096
 _UNSET = np.uint64(2**64 - 1)
 
 
@@ -109,19 +113,24 @@ def _set_rows(k: int) -> Callable:
         for batch in batches:
             row = 0
             for sets in _groups_of(shingle_sets(batch.column(1), k)):
-                ids = batch.column(0).slice(row, len(sets))
-                yield pa.RecordBatch.from_arrays([ids, pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "shingles"])
+                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                shingles = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), shingles], ["id", "shingles"])
                 row += len(sets)
 
     return run
 
 
 def _similar_rows(min_percent: int) -> Callable:
+    def sets_of(column: pa.ListArray) -> list[np.ndarray]:
+        ends = column.offsets.to_numpy()
+        values = column.values.to_numpy().view(np.uint64)
+        return [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passed = []
-            for a, b in zip(batch.column("left_set"), batch.column("right_set")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (a, b))
+            for x, y in zip(sets_of(batch.column("left_set")), sets_of(batch.column("right_set"))):
                 small, large = (x, y) if len(x) < len(y) else (y, x)
                 at = np.minimum(np.searchsorted(large, small), len(large) - 1)
                 shared = int((large[at] == small).sum())
@@ -166,26 +175,89 @@ def _centre_pairs(placed: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def _all_open_pairs(placed: DataFrame, min_percent: int) -> DataFrame:
-    """Every pair that shares a bucket but not a group yet and whose set sizes allow
-    the similarity.  Only documents outside a bucket's main group look for partners."""
-    main = (
-        placed.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("groups"))
-        .where("groups > 1")
-        .select("bucket", "main")
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of each left set with each right one, as products of
+    membership matrices over ``BLOCK_SHINGLES`` shingles at a time."""
+    sides = []
+    known = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    for sets in (left, right):
+        values, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        column = np.minimum(np.searchsorted(known, values), max(len(known) - 1, 0))
+        there = known[column] == values if len(known) else np.zeros(len(values), bool)
+        order = np.argsort(column[there], kind="stable")
+        sides.append((row[there][order], column[there][order], len(sets)))
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, len(known), BLOCK_SHINGLES):
+        members = []
+        for row, column, size in sides:
+            low, high = np.searchsorted(column, (first, first + BLOCK_SHINGLES))
+            matrix = np.zeros((size, min(BLOCK_SHINGLES, len(known) - first)), np.float32)
+            matrix[row[low:high], column[low:high] - first] = 1
+            members.append(matrix)
+        counts += members[0] @ members[1].T
+    return counts
+
+
+def _block_links(min_percent: int) -> Callable:
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.reset_index(drop=True)
+        a, b = (np.flatnonzero(rows.block == rows[side]) for side in ("low", "high"))
+        sets, sizes = rows.shingles.tolist(), rows.shingles.map(len).to_numpy()
+        shared = shared_counts([sets[i] for i in a], [sets[i] for i in b])
+        linked = 100 * shared >= min_percent * (sizes[a][:, None] + sizes[b][None, :] - shared)
+        x, y = np.nonzero(linked & (rows.root.to_numpy()[a][:, None] != rows.root.to_numpy()[b][None, :]))
+        root = local_roots(len(rows), a[x], b[y])
+        joined = np.flatnonzero(root != np.arange(len(rows)))
+        return pd.DataFrame({"left_id": rows.id[joined].to_numpy(), "right_id": rows.id[root[joined]].to_numpy()})
+
+    return run
+
+
+def _remaining_links(placed: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links between documents that share a bucket but not a group yet.
+
+    Copies edited in different places are alike without being linked, and there can be very
+    many.  Shingles that only one open document has bound what it can share with any other,
+    so most such copies drop out.  The others are gathered by the buckets that connect them
+    and compared block by block, which gives the links without a row for every pair.
+    """
+    kind = dict(placed.dtypes)["id"]
+    open_buckets = stored(
+        placed.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("bucket"),
+        "open-buckets",
     )
-    asking = placed.join(main, "bucket").where("root != main").drop("main")
-    other = placed.toDF(*(c if c == "bucket" else f"other_{c}" for c in placed.columns))
-    return (
-        asking.join(other, "bucket")
-        .where("root != other_root")
-        .where(100 * F.least("n_shingles", "other_n_shingles") >= min_percent * F.greatest("n_shingles", "other_n_shingles"))
-        .select(F.least("id", "other_id").alias("left_id"), F.greatest("id", "other_id").alias("right_id"))
-        .distinct()
+    open_rows = placed.join(open_buckets, "bucket")
+    shingles = sets.join(open_rows.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    lone = (
+        shingles.groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.max("id").alias("last"))
+        .where("id = last")
+        .groupBy("id")
+        .agg(F.count("*").alias("lone"))
+    )
+    able = stored(
+        open_rows.join(lone, "id", "left")
+        .where(100 * (F.col("n_shingles") - F.coalesce("lone", F.lit(0))) >= min_percent * F.col("n_shingles"))
+        .select("bucket", "id", "root"),
+        "open-documents",
+    )
+    first = able.groupBy("bucket").agg(F.min("id").alias("first"))
+    meeting = connected_components(able.join(first, "bucket").select("id", "first")).toDF("id", "meeting")
+    members = stored(
+        able.select("id", "root").distinct().join(meeting, "id", "left").withColumn("meeting", F.coalesce("meeting", "id")), "meetings"
+    )
+    sizes = stored(members.groupBy("meeting").agg(F.count("*").alias("rows")).where("rows > 1"), "meeting-sizes")
+    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
+    dealt = (
+        members.join(sizes, "meeting")
+        .join(sets, "id")
+        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("low", F.least("block", "partner"))
+        .withColumn("high", F.greatest("block", "partner"))
+        .select("meeting", "low", "high", "block", "id", "root", "shingles")
     )
+    return dealt.groupBy("meeting", "low", "high").applyInPandas(_block_links(min_percent), f"left_id {kind}, right_id {kind}")
 
 
 def near_duplicate_groups(
@@ -202,8 +274,9 @@ def near_duplicate_groups(
     * Sketches put classes into buckets.  A link at the limit is missed with a chance
       of ``MISS_CHANCE``; more similar ones with less.
     * In each bucket documents are first compared with one centre, which joins large
-      groups in linear work.  Then all pairs still between different groups are
-      compared, so a link is only skipped where both ends are joined already.
+      groups in linear work.  Then the documents of groups still apart are compared with
+      each other, but for those that cannot share enough with any, so a link is only
+      skipped where both ends are joined already.
     * Every link is confirmed on the full shingle sets.
 
     A text without words (null, empty, blank) has no shingles and is linked with
@@ -236,7 +309,7 @@ def near_duplicate_groups(
     crowded = stored(buckets.join(shared, "bucket", "left_semi").distinct(), "crowded")
     sets = stored(
         texts.join(crowded.select("id").distinct(), "id", "left_semi").select("id", "text").mapInArrow(
-            _set_rows(shingle_words), f"id {kind}, shingles binary"
+            _set_rows(shingle_words), f"id {kind}, shingles array<bigint>"
         ),
         "shingles",
     )
@@ -247,8 +320,11 @@ def near_duplicate_groups(
         if groups is not None:
             placed = crowded.join(groups.withColumnRenamed("node", "id"), "id", "left")
             placed = placed.withColumn("root", F.coalesce("root", "id"))
-        pairs = _centre_pairs(placed, turn) if turn < CENTRE_PASSES else _all_open_pairs(placed, min_percent)
-        found = stored(_confirmed(pairs, sets, min_percent), "links")
+        if turn < CENTRE_PASSES:
+            found = _confirmed(_centre_pairs(placed, turn), sets, min_percent)
+        else:
+            found = _remaining_links(placed, sets, min_percent)
+        found = stored(found, "links")
         links = found if links is None else links.unionAll(found)
         groups = connected_components(links)
 

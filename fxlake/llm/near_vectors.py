@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
-from fxlake.llm.components import connected_components
+from fxlake.llm.components import connected_components, local_roots
 from fxlake.llm.storage import stored
 
 # Projections on which a pair's collisions are counted, and the half-width of the window
@@ -89,21 +89,9 @@ def _links_of(rows: pd.DataFrame, projections: np.ndarray, limit: float, width:
     a, b = a[fresh], b[fresh]
     ids, copies = rows.id.to_numpy(), rows.copies.to_numpy()
     links = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
-    # A tree over the linked rows keeps the components without every pair.
-    root = np.arange(len(rows))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    for x, y in zip(a.tolist(), b.tolist()):
-        x, y = find(x), find(y)
-        if x != y:
-            root[max(x, y)] = min(x, y)
     seen = np.flatnonzero(links)
-    return pd.DataFrame({"id": ids[seen], "other": ids[[find(i) for i in seen.tolist()]], "links": links[seen].astype(np.int64)})
+    # The smallest row that each one reaches keeps the components without every pair.
+    return pd.DataFrame({"id": ids[seen], "other": ids[local_roots(len(rows), a, b)[seen]], "links": links[seen].astype(np.int64)})
 
 
 def near_vector_groups(
