@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,38 +18,62 @@ from fxlake.sources.tables import spread_small_input
 SEQUENCE_TOKENS = 4096
 # Tokens that a task packs at a time; its memory does not grow beyond a few times this.
 BLOCK_TOKENS = 4_000_000
-# Words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+# Words whose ids a worker process remembers before it lets go of those not met since.
+REMEMBERED_WORDS = 300_000
 
 
 class WordTokenizer:
     """Token ids of texts, looked up word by word.
 
     Vocabularies that drop white space give a word the same ids wherever it stands, so
-    each distinct word is encoded once.  For other vocabularies texts are encoded whole.
+    each distinct word is encoded once, many at a time with a mark between them.  For other
+    vocabularies texts are encoded whole.
     """
 
+    MARK = "~"
+
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
-        apart = [i for part in ("a", "b,", "c") for i in self._ids([part])[0]]
-        self._by_word = self._ids(["a b,\n c"])[0] == apart
+        self._earlier: dict[str, bytes] = {}
+        mark, *parts = self._ids([self.MARK, "a", "b,", "c"])
+        self._mark = mark[0]
+        whole = self._ids([f"a b,\n {self.MARK} c"])[0]
+        self._by_word = len(mark) == 1 and whole == [*parts[0], *parts[1], *mark, *parts[2]]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        marked = [w for w in words if self.MARK in w]
+        self._known.update((w, np.array(ids, np.uint32).tobytes()) for w, ids in zip(marked, self._ids(marked)))
+        plain = [w for w in words if self.MARK not in w]
+        groups = [plain[i : i + 500] for i in range(0, len(plain), 500)]
+        for group, ids in zip(groups, self._ids([f" {self.MARK} ".join(g) for g in groups])):
+            found = np.array([*ids, self._mark], np.uint32)
+            ends = (4 * np.flatnonzero(found == self._mark)).tolist()
+            data = found.tobytes()
+            self._known.update(zip(group, (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends))))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self._by_word:
             return [np.array(ids, np.uint32) for ids in self._ids(texts)]
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known.clear()
-            new = list(set().union(*split))
-        self._known.update((w, np.array(ids, np.uint32).tobytes()) for w, ids in zip(new, self._ids(new)))
+        if len(self._known) > REMEMBERED_WORDS:
+            self._earlier, self._known = self._known, {}
+        new = set().union(*split).difference(self._known)
+        again = new & self._earlier.keys()
+        self._known.update((w, self._earlier[w]) for w in again)
+        self._learn(list(new - again))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this process, with the words that earlier tasks have met."""
+    return WordTokenizer(definition)
+
+
 class OpenWindows:
     """Open windows by remaining capacity, in a segment tree whose leaves are the
     capacities: the tightest window that still fits is found in logarithmic steps."""
@@ -192,7 +217,7 @@ def pack_documents(
         return batches, first_sequence + int(window.max()) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         sequence = TaskContext.get().partitionId() << 32
         ids, tokens, held = [], [], 0
         for batch in batches:
