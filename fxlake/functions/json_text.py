@@ -2,10 +2,9 @@
 
 Spark's JSON reader is lenient in two ways that matter for trade payloads: it
 ignores text after the first value and it takes single-quoted strings.  Wrapping
-the payload in ``[`` ``]`` and parsing it as an array of objects turns both into
-errors: concatenated values, trailing text, truncation, trailing commas, scalars,
-``null`` and arrays all fail or give an array whose single element is not an
-object.  NaN and Infinity stay accepted as numbers.
+the payload in ``[`` and ``,null]`` and parsing it as an array of objects turns both
+into errors: concatenated values, trailing text, truncation, trailing commas, scalars,
+``null`` and arrays all fail or do not give an array of one object and the null.  NaN and Infinity stay accepted as numbers.
 
 Fields are read as raw text (nested objects and arrays come back as compact JSON
 text) so that one unexpected value type never voids the whole record; typed casts
@@ -53,18 +52,24 @@ def single_object_rows(
     parse into every predicate that reads a field."""
     if element is None:
         element = T.StructType([T.StructField(f, T.StringType()) for f in fields] or [T.StructField("_", T.StringType())])
-    wrapped = F.concat(F.lit("["), F.col(text_col), F.lit("]"))
+    wrapped = F.concat(F.lit("["), F.col(text_col), F.lit(",null]"))
     parsed = df.withColumn("_arr", F.from_json(wrapped, T.ArrayType(element), STRICT))
-    one = (F.size("_arr") == 1) & F.col(text_col).rlike(_ENDS_WITH_BRACE)
+    one = (F.size("_arr") == 2) & F.col(text_col).rlike(_ENDS_WITH_BRACE)
     generator = F.explode_outer if keep_invalid else F.explode
-    rows = parsed.select(*df.columns, generator(F.when(one, F.col("_arr"))).alias(name))
+    rows = parsed.select(*df.columns, generator(F.when(one, F.slice("_arr", 1, 1))).alias(name))
     return rows if keep_invalid else rows.where(F.col(name).isNotNull())
 
 
 def _single(text: Column, element: T.DataType) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     arr = F.from_json(wrapped, T.ArrayType(element), STRICT)
-    return F.when((F.size(arr) == 1) & text.rlike(_ENDS_WITH_BRACE), F.try_element_at(arr, F.lit(1)))
+    return F.when((F.size(arr) == 2) & text.rlike(_ENDS_WITH_BRACE), F.try_element_at(arr, F.lit(1)))
+
+
+def object_map(text: Column) -> Column:
+    """All top-level fields as a map of raw text, or null when ``text`` is not exactly
+    one JSON object.  Names keep their case."""
+    return _single(text, T.MapType(T.StringType(), T.StringType()))
 
 
 def finite_double(raw: Column) -> Column:

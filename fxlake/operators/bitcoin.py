@@ -73,20 +73,20 @@ def amount_to_btc(amount: Column, price: Column, on_missing: str = "error") -> C
     """``amount / price`` rounded half up to 12 places, decimal(38,12).  A null or
     zero price fails the job, or gives null with ``on_missing="null"``."""
     price = _checked_price(price, on_missing, F.lit("a conversion to bitcoin"))
-    quotient = amount.cast("decimal(18,0)") / _nonzero(price).cast(PRICE_TYPE)
+    quotient = amount.try_cast("decimal(18,0)") / _nonzero(price).cast(PRICE_TYPE)
     return F.round(quotient, 12).cast("decimal(38,12)")
 
 
 def stand_in_coins(volume: Column) -> Column:
     """Volume / 100000 as an exact coin quantity, decimal(18,8)."""
-    return (volume.cast("decimal(18,0)") / F.lit(100000)).cast(COIN_TYPE)
+    return (volume.try_cast("decimal(18,0)") / F.lit(100000)).try_cast(COIN_TYPE)
 
 
 def btc_to_amount(coins: Column, price: Column, on_missing: str = "error") -> Column:
     """``coins * price``, exact, decimal(37,12).  A null or zero price fails the
     job, or gives null with ``on_missing="null"``."""
     price = _checked_price(price, on_missing, F.lit("a conversion from bitcoin"))
-    return coins.cast(COIN_TYPE) * _nonzero(price).cast(PRICE_TYPE)
+    return coins.try_cast(COIN_TYPE) * _nonzero(price).cast(PRICE_TYPE)
 
 
 def close_moving_average(closes: DataFrame, days: int = 7) -> DataFrame:

@@ -121,13 +121,18 @@ def parse_records(messages: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def typed_trades(
-    parsed: DataFrame, fields: list[str], extra_fields: list[str] = (), ingest_clock: str = "arrived_at"
+    parsed: DataFrame,
+    fields: list[str],
+    extra_fields: list[str] | dict[str, Column] = (),
+    ingest_clock: str = "arrived_at",
 ) -> DataFrame:
-    """Typed trade rows from parsed records whose payload is one JSON object."""
+    """Typed trade rows from parsed records whose payload is one JSON object.
+    ``extra_fields`` are further parsed fields, or columns by name."""
     typed = typed_trade_columns(F.col("_raw"))
     cols = [F.col("seq_no"), F.col("arrived_at")]
     cols += [typed[name].alias(name) for name in fields]
-    cols += [F.col("_raw")[name].alias(name) for name in extra_fields]
+    extra = extra_fields if isinstance(extra_fields, dict) else {name: F.col("_raw")[name] for name in extra_fields}
+    cols += [column.alias(name) for name, column in extra.items()]
     cols += [c.alias(n) for n, c in ingest_time_columns(F.col(ingest_clock)).items()]
     return parsed.where(F.col("_raw").isNotNull()).select(*cols)
 

@@ -229,8 +229,9 @@ def require_exact_amount(df: DataFrame, amount_col: str) -> None:
 
 def convert_exact(amount: Column, rate: Column, same_currency: Column) -> Column:
     """``amount`` as decimal(18,4) times ``rate`` as decimal(19,10): the exact
-    product, typed decimal(38,14).  The amount itself for same codes."""
-    a = amount.cast("decimal(18,4)")
+    product, typed decimal(38,14).  The amount itself for same codes; null for an amount
+    beyond that type."""
+    a = amount.try_cast("decimal(18,4)")
     product = a * rate.cast(RATE_TYPE)
     return F.when(same_currency, a.cast("decimal(38,14)")).otherwise(product)
 
@@ -273,12 +274,12 @@ def revision_audit(candidates: DataFrame) -> DataFrame:
 
 def best_paths(history: DataFrame) -> DataFrame:
     """Best conversion rate between every ordered pair of different currencies per
-    date through chains of one to three rates of that date, each currency used at
-    most once: ``rate_date, from_currency, to_currency, best_rate, hops``.
+    date through chains of one to three rates of that date, which may pass a currency
+    twice: ``rate_date, from_currency, to_currency, best_rate, hops``.
 
-    Two-rate chains are kept only as the best two per ``(date, from, to)``
-    (which differ in their middle currency), so extending them by a third rate
-    never needs all three-rate chains at once."""
+    Only the best two-rate chain of each ``(date, from, to)`` is extended by a third
+    rate, including chains that return to their start, so three-rate chains are never
+    all made."""
     edges = history.where(F.col("base_currency") != F.col("target_currency")).select(
         "rate_date", F.col("base_currency").alias("a"), F.col("target_currency").alias("b"), F.col("rate").cast("double").alias("r")
     )
@@ -286,28 +287,24 @@ def best_paths(history: DataFrame) -> DataFrame:
     e2 = edges.alias("e2")
     two = (
         e1.join(e2, (F.col("e1.rate_date") == F.col("e2.rate_date")) & (F.col("e1.b") == F.col("e2.a")))
-        .where(F.col("e1.a") != F.col("e2.b"))
         .select(
             F.col("e1.rate_date").alias("rate_date"),
             F.col("e1.a").alias("a"),
-            F.col("e1.b").alias("m"),
             F.col("e2.b").alias("c"),
             (F.col("e1.r") * F.col("e2.r")).alias("r"),
         )
     )
-    top2 = two.withColumn(
-        "_k", F.row_number().over(Window.partitionBy("rate_date", "a", "c").orderBy(F.col("r").desc(), "m"))
-    ).where(F.col("_k") <= 2)
+    best_two = two.groupBy("rate_date", "a", "c").agg(F.max("r").alias("r"))
     # Three rates: x -> a (one rate), then a -> m -> c (a best two-rate chain).
     first = edges.select("rate_date", F.col("a").alias("x"), F.col("b").alias("a1"), F.col("r").alias("r1"))
     three = (
-        first.join(top2, (first["rate_date"] == top2["rate_date"]) & (first["a1"] == top2["a"]))
-        .where((F.col("x") != F.col("c")) & (F.col("x") != F.col("m")))
+        first.join(best_two, (first["rate_date"] == best_two["rate_date"]) & (first["a1"] == best_two["a"]))
+        .where(F.col("x") != F.col("c"))
         .select(first["rate_date"], F.col("x").alias("a"), "c", (F.col("r1") * F.col("r")).alias("r"))
     )
     candidates = (
         edges.select("rate_date", "a", F.col("b").alias("c"), "r", F.lit(1).alias("hops"))
-        .unionByName(two.select("rate_date", "a", "c", "r", F.lit(2).alias("hops")))
+        .unionByName(best_two.where("a != c").select("rate_date", "a", "c", "r", F.lit(2).alias("hops")))
         .unionByName(three.withColumn("hops", F.lit(3)))
     )
     best = candidates.groupBy("rate_date", "a", "c").agg(

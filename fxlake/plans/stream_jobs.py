@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from fxlake.operators import rates
 from fxlake.plans.rate_jobs import rate_history, write_rate_history
 from fxlake.session import new_run_dir, use_utc
-from fxlake.sinks.changelog import run_to_completion
-from fxlake.operators.lookups import trim_space
-from fxlake.sources.tables import MESSAGE_COLUMNS, read_messages, stream_messages
+from fxlake.sinks.changelog import partial_results, run_to_completion
+from fxlake.sources.tables import MESSAGE_COLUMNS, stream_messages
 from fxlake.streaming import reports
 from fxlake.streaming.ingest import deduplicated
 
@@ -20,43 +19,27 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.decoded_stream(stream_messages(spark, data_dir))
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return reports.decoded_records(stream_messages(spark, data_dir))
-
-
 def windowed_trade_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    updates = reports.windowed_trade_counts(_records(spark, data_dir))
-    return run_to_completion(spark, updates, new_run_dir(spark, "minute_counts"), ["window_start", "currency_pair"])
+    """Trades and volume per minute and pair.  Only the arrival-lag rule drops trades."""
+    partials = partial_results(spark, _stream(spark, data_dir), reports.windowed_trade_counts, new_run_dir(spark, "minute_counts"))
+    return reports.added_up(partials, ["window_start", "window_end", "currency_pair"])
 
 
 def sliding_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    updates = reports.sliding_volume(_records(spark, data_dir))
-    return run_to_completion(spark, updates, new_run_dir(spark, "sliding_volume"), ["window_start", "base_currency"])
+    """Five-minute volume per base currency.  Only the arrival-lag rule drops trades."""
+    partials = partial_results(spark, _stream(spark, data_dir), reports.sliding_volume, new_run_dir(spark, "sliding_volume"))
+    return reports.added_up(partials, ["window_start", "base_currency"])
 
 
 def broker_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return sessions_until_drained(
-        spark, stream_messages(spark, data_dir), read_messages(spark, data_dir), new_run_dir(spark, "broker_sessions")
-    )
+    return sessions_until_drained(spark, stream_messages(spark, data_dir), new_run_dir(spark, "broker_sessions"))
 
 
-def sessions_until_drained(spark: SparkSession, stream: DataFrame, records: DataFrame, run_dir: str) -> DataFrame:
-    """Sessions per broker over a stream of records that is run until drained.
-
-    The stream emits each session once the trade-time watermark has passed its
-    end (append mode: emitted rows are final).  When the drained stream stops,
-    sessions still open hold exactly the trades after the broker's last emitted
-    session, so a batch pass over that tail of ``records`` completes them."""
-    updates = reports.broker_sessions(reports.decoded_records(stream))
-    closed = run_to_completion(spark, updates, run_dir, ["broker", "session_start"], "append").persist()
-    last_end = closed.groupBy(F.col("broker").alias("_b")).agg(F.max("session_end").alias("_last_end"))
-    tail = reports.decoded_records(records).withColumn("_b", trim_space(F.col("broker")))
-    tail = tail.join(last_end, "_b", "left").where(
-        F.col("_last_end").isNull() | (F.col("timestamp") > F.col("_last_end"))
-    ).drop("_b", "_last_end")
-    return closed.unionByName(reports.broker_sessions(tail))
+def sessions_until_drained(spark: SparkSession, stream: DataFrame, run_dir: str) -> DataFrame:
+    """Sessions per broker over a stream of records that is run until drained.  Each
+    micro-batch stores the sessions among its own trades, which are then joined."""
+    return reports.joined_sessions(partial_results(spark, reports.decoded_stream(stream), reports.broker_sessions, run_dir))
 
 
 def running_fill_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +77,29 @@ def add_missing_columns(spark: SparkSession, ref: TableRef, columns: dict[str, s
     return [n for n, _ in new]
 
 
+def reopen_table(spark: SparkSession, ref: TableRef, partition_keys: list[str]) -> None:
+    """Catalogues a table whose files an earlier session wrote, if this one lacks it."""
+    if table_exists(spark, ref):
+        return
+    files = read_if_there(spark, ref.location)
+    if files is not None:
+        columns = {f.name: f.dataType.simpleString() for f in files.schema.fields if f.name not in partition_keys}
+        create_external_table(spark, ref, columns, partition_keys)
+        spark.sql(f"ALTER TABLE {ref.qualified} RECOVER PARTITIONS")
+
+
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet files at ``path``, or None if nothing was written there yet.  Any other
+    failure to read is an error."""
+    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def register_partitions(spark: SparkSession, ref: TableRef, partitions: list[dict[str, str]]) -> None:
     """Registers hour partitions (idempotent) and refreshes cached file listings."""
     if partitions:
@@ -101,16 +125,17 @@ ROWS_PER_FILE = 500_000
 
 
 def spread_for_write(
-    df: DataFrame, sizes: dict[tuple, int], keys: list[str] = INGEST_KEYS, rows_per_file: int = ROWS_PER_FILE
+    df: DataFrame, sizes: dict[tuple, int], keys: list[str] = INGEST_KEYS, rows_per_file: int | None = None
 ) -> DataFrame:
     """``df`` laid out for a partitioned write: each partition value is cut into
-    ``ceil(rows / rows_per_file)`` pieces by a hash of the whole row, and each
+    ``ceil(rows / rows_per_file)`` pieces by a hash of ``seq_no``, and each
     piece goes to one task, so a small hour becomes one file and a hot hour is
     split instead of landing on one task.  A task may write several small hours;
     the task count stays within twice the cluster's parallelism.  This does not
     rely on adaptive execution, which a streaming query with state turns off."""
     if not sizes:
         return df
+    rows_per_file = rows_per_file or ROWS_PER_FILE
     buckets = {k: max(1, -(-n // rows_per_file)) for k, n in sizes.items()}
     split = {k: b for k, b in buckets.items() if b > 1}
     salt = F.lit(0)
@@ -119,7 +144,7 @@ def spread_for_write(
         for k, b in split.items():
             pairs += [F.lit("/".join(k)), F.lit(b)]
         n = F.coalesce(F.try_element_at(F.create_map(*pairs), F.concat_ws("/", *keys)), F.lit(1))
-        salt = F.pmod(F.xxhash64(*df.columns), n)
+        salt = F.pmod(F.xxhash64("seq_no"), n)
     tasks = min(sum(buckets.values()), 2 * df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(max(tasks, 1), *keys, salt)
 

@@ -41,9 +41,9 @@ def stream_messages(spark: SparkSession, data_dir: str, max_files_per_trigger: i
     In production the same columns come from the stream broker's connector
     (``spark.readStream.format(<connector>)``) normalised to
     ``seq_no, shard_id, stream_key, arrived_at, payload``; files are the source
-    that can run anywhere.
+    that can run anywhere.  The table may be one file or a folder of part files.
     """
-    return stream_parquet_files(spark, data_dir.rstrip("/"), "trade_messages*.parquet", max_files_per_trigger)
+    return _stream_records(spark, f"{data_dir.rstrip('/')}/trade_messages*.parquet", None, max_files_per_trigger)
 
 
 def stream_parquet_files(
@@ -51,11 +51,13 @@ def stream_parquet_files(
 ) -> DataFrame:
     """Stream records from the Parquet files of ``folder`` whose names match
     ``name_glob``, oldest first; files added later are picked up as they land."""
-    reader = (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("pathGlobFilter", name_glob)
-        .option("latestFirst", "false")
-    )
+    return _stream_records(spark, folder, name_glob, max_files_per_trigger)
+
+
+def _stream_records(spark: SparkSession, path: str, name_glob: str | None, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("latestFirst", "false")
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).select(*MESSAGE_COLUMNS)
+    return reader.parquet(path).select(*MESSAGE_COLUMNS)

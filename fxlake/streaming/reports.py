@@ -1,7 +1,7 @@
 """Stateful reports on the live trade stream.
 
-Every report starts from the same decoded stream: redelivered copies removed
-(state bounded by the arrival-time watermark), payloads decoded exactly as the
+Every report starts from the same decoded stream: redelivered copies removed,
+payloads decoded exactly as the
 ingest decodes them.  Event-time aggregations drop late trades with an explicit
 arrival-lag rule and keep state bounded with a watermark on the trade time; as
 records arrive in order, the watermark never passes a trade the rule keeps.
@@ -9,7 +9,7 @@ records arrive in order, the watermark never passes a trade the rule keeps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions.time_keys import seconds_between
@@ -18,10 +18,9 @@ from fxlake.operators.lookups import trim_space
 from fxlake.streaming.ingest import deduplicated
 
 
-def decoded_stream(records: DataFrame, dedupe_horizon: str = "1 hour") -> DataFrame:
-    """Streaming trades: one per distinct ``seq_no`` with a single-object payload,
-    de-duplicated under an arrival-time watermark."""
-    return trades_from_records(deduplicated(records, dedupe_horizon))
+def decoded_stream(records: DataFrame) -> DataFrame:
+    """Streaming trades: one per distinct ``seq_no`` with a single-object payload."""
+    return trades_from_records(deduplicated(records))
 
 
 def decoded_records(records: DataFrame) -> DataFrame:
@@ -80,6 +79,24 @@ def sliding_volume(trades: DataFrame, max_lag: str = "2 hours", max_lag_seconds:
     )
 
 
+def added_up(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Window counts of all micro-batches together."""
+    sums = partials.groupBy(*keys).agg(F.sum("trades").alias("trades"), F.sum("volume").alias("volume"))
+    return sums.select(*partials.columns)
+
+
+def joined_sessions(partials: DataFrame) -> DataFrame:
+    """Sessions from those found in each micro-batch: what overlaps or follows within five
+    minutes is one session, so a late trade extends or joins sessions found before."""
+    order = Window.partitionBy("broker").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.when(F.coalesce(F.col("session_start") <= reached, F.lit(False)), 0).otherwise(1)
+    numbered = partials.withColumn("first", first).withColumn("number", F.sum("first").over(order))
+    return numbered.groupBy("broker", "number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("trades").alias("trades")
+    ).drop("number")
+
+
 # A trade exactly five minutes after the previous one continues the session; the
 # extra microsecond makes the gap inclusive and is removed from the session end.
 SESSION_GAP = "5 minutes 1 microsecond"

@@ -174,15 +174,15 @@ def _brute_paths(hist_rows):
             while stack:
                 node, prod, path = stack.pop()
                 for nxt, r in out.get(node, []):
-                    if nxt in path:
-                        continue
                     p = prod * r
                     hops = len(path)
+                    if hops < 3:
+                        stack.append((nxt, p, path + [nxt]))
+                    if nxt == start:
+                        continue
                     key = (d, start, nxt)
                     if key not in best or p > best[key][0] * (1 + 1e-12) or (math.isclose(p, best[key][0], rel_tol=1e-12) and hops < best[key][1]):
                         best[key] = (max(p, best.get(key, (p, 0))[0]), hops)
-                    if hops < 3:
-                        stack.append((nxt, p, path + [nxt]))
     return best
 
 

@@ -230,9 +230,8 @@ def test_sessions_close_across_batches_and_flush_at_the_end(spark, odd_dir, arch
     for i, part in enumerate(archive_parts):
         _write_part(folder, f"trade_messages-{i}.parquet", part, 1_000 * (i + 1))
     stream = stream_parquet_files(spark, folder, "trade_messages*.parquet", max_files_per_trigger=1)
-    records = read_messages(spark, odd_dir)
     got = {(r.broker, r.session_start.replace(tzinfo=UTC)): (r.session_end.replace(tzinfo=UTC), r.trades)
-           for r in stream_jobs.sessions_until_drained(spark, stream, records, new_run_dir(spark, "sessions-test")).collect()}
+           for r in stream_jobs.sessions_until_drained(spark, stream, new_run_dir(spark, "sessions-test")).collect()}
     per = defaultdict(list)
     for t, _ in _stream_inputs(odd_dir):
         if t["timestamp"] is not None and t["broker"] is not None:
