@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
+from pyspark.sql.types import LongType
 
 from fxlake.llm.licenses import license_scan
 from fxlake.llm.mixing import document_copies
@@ -69,7 +70,7 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scores, fold(F.col("doc_id"), 5) == 0)
 
 
-@pandas_udf("bigint")
+@pandas_udf(LongType())
 def _ids_checksum(ids: pd.Series) -> pd.Series:
     return ids.map(lambda x: zlib.crc32(np.asarray(x, dtype="<u4").tobytes()))
 

@@ -333,7 +333,7 @@ def near_duplicate_groups(
         .select(
             F.col("id").alias(id_col),
             "n_shingles",
-            F.coalesce("root", "class").alias("component_id"),
+            F.when(F.col("id").isNotNull(), F.coalesce("root", "class")).alias("component_id"),
             F.coalesce(F.col("id") == F.coalesce("root", "class"), F.lit(True)).alias("kept"),
         )
     )

@@ -56,13 +56,18 @@ class SecretFinder:
 
     def __init__(self, credentials: dict[str, list[str]], ordinary: list[str]):
         self._formats = [FormatAutomaton(examples) for _, examples in sorted(credentials.items()) if examples]
-        self._ordinary = FormatAutomaton(ordinary)
+        # Strings that have the format of a credential tell nothing about ordinary ones.
+        self._ordinary = FormatAutomaton([x for x in ordinary if not self._has_format(x)])
+
+    def _has_format(self, candidate: str, least: float = -math.inf) -> bool:
+        """Whether a format explains the candidate with a log chance of ``least`` or more,
+        and better than a random string."""
+        least = max(least, -math.log(ALPHABET) * len(candidate))
+        return any(f.log_likelihood(candidate) >= least for f in self._formats)
 
     def looks_secret(self, candidate: str) -> bool:
         usual = self._ordinary.log_likelihood(candidate)
-        least = usual + max(LEAST_RATIO, LEAST_RATIO_PER_CHARACTER * len(candidate))
-        random = -math.log(ALPHABET) * len(candidate)
-        return any(f.log_likelihood(candidate) >= max(least, random) for f in self._formats)
+        return self._has_format(candidate, usual + max(LEAST_RATIO, LEAST_RATIO_PER_CHARACTER * len(candidate)))
 
     def spans(self, text: str) -> list[Span]:
         known = known_spans(text)
