@@ -31,15 +31,15 @@ def hourly_counts(trades: DataFrame, start: str, end: str) -> DataFrame:
     return hours.join(counts, "hour_start", "left").select("hour_start", F.coalesce("trades", F.lit(0)).alias("trades"))
 
 
-def forecast_hourly_trades(trades: DataFrame, forecast_day: str, lookback_days: int = 7) -> DataFrame:
-    """Forecast of trades per hour of ``forecast_day`` from the trades before it.
+def forecast_hourly_trades(trades: DataFrame, forecast_day: str) -> DataFrame:
+    """Forecast of trades per hour of ``forecast_day`` from all trades before it.
 
     Hourly counts come in request bursts with no steady hour-of-day shape, so the
-    forecast is the median hourly count of the last ``lookback_days`` days: the
-    constant that minimises absolute error when hours vary around a common level,
-    and far steadier than last week's count for the same hour."""
-    start = (datetime.date.fromisoformat(forecast_day) - datetime.timedelta(days=lookback_days)).isoformat()
-    history = hourly_counts(trades, start, forecast_day)
+    forecast is the median hourly count since the first trade: the constant that
+    minimises absolute error when hours vary around a common level, and far steadier
+    than an earlier count for the same hour."""
+    first = trades.where(F.col("timestamp") < F.to_timestamp(F.lit(forecast_day))).agg(F.min(F.to_date("timestamp"))).first()[0]
+    history = hourly_counts(trades, (first or datetime.date.fromisoformat(forecast_day)).isoformat(), forecast_day)
     level = history.agg(F.median(F.col("trades").cast("double")).alias("forecast_trades"))
     hours = trades.sparkSession.range(24).select(
         (F.to_timestamp(F.lit(forecast_day)) + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour_start")

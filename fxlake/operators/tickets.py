@@ -132,13 +132,19 @@ def publish_with_retry(
 ) -> DataFrame:
     """Sends every ``ticket_id, stream_key, value`` record from the executors and
     returns a delivery log row per record.  A record that still fails after
-    ``max_attempts`` is logged with ``delivered = false`` rather than dropped."""
+    ``max_attempts`` is logged with ``delivered = false`` rather than dropped.  Every
+    action on the result sends again, so store it once and read the stored log."""
     ship_with_tasks()
 
     def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = sender_factory()
         for pdf in batches:
             results = [send_with_retry(send, k, v, max_attempts, sleep=sleep) for k, v in zip(pdf["stream_key"], pdf["value"])]
+            # A sender that gathers records has delivered them only once they are flushed.
+            flush = getattr(send, "flush", None)
+            if flush is not None:
+                tries, flushed, error = send_with_retry(lambda _, __: flush(), "", "", max_attempts, sleep=sleep)
+                results = [(max(n, tries), ok and flushed, e or error) for n, ok, e in results]
             yield pd.DataFrame(
                 {
                     "ticket_id": pdf["ticket_id"].astype("int64"),
@@ -148,8 +154,5 @@ def publish_with_retry(
                     "last_error": [r[2] for r in results],
                 }
             )
-        flush = getattr(send, "flush", None)
-        if flush is not None:
-            flush()
 
     return records.mapInPandas(deliver, DELIVERY_SCHEMA)

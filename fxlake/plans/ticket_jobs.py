@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -56,41 +57,51 @@ def publish_order_tickets(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 class FolderSender:
-    """Sends records by collecting a task's records and writing them as one
-    Parquet file per input partition in a shared folder.  The file is named by
-    the partition, written under a temporary name and moved into place, so a
-    retried task replaces its own earlier file instead of adding a second copy."""
+    """Sends records by gathering them and writing each gathered chunk as one Parquet file
+    in a shared folder.  Files are named by task and chunk, written under a temporary name
+    and moved into place, so a retried task replaces its own files instead of adding
+    copies."""
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
-        self.keys: list[str] = []
-        self.values: list[str] = []
+        self.chunk = 0
+        self.records: list[tuple[str, str]] = []
 
     def __call__(self, key: str, value: str) -> None:
-        self.keys.append(key)
-        self.values.append(value)
+        self.records.append((key, value))
 
     def flush(self) -> None:
-        if not self.keys:
+        if not self.records:
             return
         context = TaskContext.get()
         part = context.partitionId() if context is not None else 0
         fs, root = pafs.FileSystem.from_uri(self.folder)
         fs.create_dir(root, recursive=True)
-        final = f"{root}/part-{part:05d}.parquet"
-        staging = f"{root}/.part-{part:05d}-{uuid.uuid4().hex}.tmp"
-        pq.write_table(pa.table({"key": self.keys, "value": self.values}), staging, filesystem=fs)
-        fs.move(staging, final)
-        self.keys, self.values = [], []
-
-
-def publish_with_retry_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Publishes the assembled ticket records through a sender with up to 31 tries
-    each and returns the delivery log (attempts and delivered per ticket)."""
-    target = folder or new_run_dir(spark, "published_records")
-    if target.startswith("file:") and not target.startswith("file://"):
-        target = "file://" + target[len("file:"):]
-    elif "://" not in target:
-        target = "file://" + target
-    records = wire_records(spark, data_dir)
-    return tickets.publish_with_retry(records, lambda: FolderSender(target))
+        name = f"part-{part:05d}-{self.chunk:05d}"
+        staging = f"{root}/.{name}-{uuid.uuid4().hex}.tmp"
+        keys, values = zip(*self.records)
+        pq.write_table(pa.table({"key": keys, "value": values}), staging, filesystem=fs)
+        fs.move(staging, f"{root}/{name}.parquet")
+        self.records, self.chunk = [], self.chunk + 1
+
+
+def _with_scheme(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI on the file system that Spark itself would use for it."""
+    if path.startswith("file:/") and not path.startswith("file://"):
+        return f"file://{path.removeprefix('file:')}"
+    if "://" in path:
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    return f"{default.rstrip('/') if default != 'file:///' else 'file://'}{path}"
+
+
+def publish_with_retry_log(
+    spark: SparkSession, data_dir: str, folder: str | None = None, sender_factory: Callable[[], tickets.Sender] | None = None
+) -> DataFrame:
+    """Publishes the assembled ticket records through a sender with up to 31 tries each and
+    returns the stored delivery log (attempts and delivered per ticket).  Records are sent
+    while the log is written, once; reading the log sends nothing."""
+    target = _with_scheme(spark, folder or new_run_dir(spark, "published_records"))
+    log = new_run_dir(spark, "delivery_log")
+    tickets.publish_with_retry(wire_records(spark, data_dir), sender_factory or (lambda: FolderSender(target))).write.parquet(log)
+    return spark.read.parquet(log)

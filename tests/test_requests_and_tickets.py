@@ -114,3 +114,28 @@ def test_publish_with_retry_logs_failures(spark):
     assert log[0].attempts == 31 and log[0].delivered is False and "throttled" in log[0].last_error
     assert log[1].attempts == 3 and log[1].delivered is True
     assert all(log[i].attempts == 1 and log[i].delivered for i in range(2, 6))
+
+
+def test_reading_the_delivery_log_sends_nothing_again(spark, tiny_dir, tmp_path):
+    from fxlake.plans.ticket_jobs import publish_with_retry_log
+
+    log = publish_with_retry_log(spark, tiny_dir, f"{tmp_path}/out")
+    files = sorted(p.name for p in (tmp_path / "out").glob("*.parquet"))
+    assert log.count() == log.where("delivered").count() > 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == log.count()
+    assert files == sorted(p.name for p in (tmp_path / "out").glob("*.parquet"))
+
+
+def test_records_that_cannot_be_flushed_are_not_delivered(spark):
+    from fxlake.operators.tickets import publish_with_retry
+
+    class Broken:
+        def __call__(self, key, value):
+            pass
+
+        def flush(self):
+            raise OSError("disk full")
+
+    records = spark.createDataFrame([(1, "1", "{}")], "ticket_id bigint, stream_key string, value string")
+    row = publish_with_retry(records, Broken, max_attempts=2, sleep=lambda _: None).first()
+    assert (row.attempts, row.delivered, row.last_error) == (2, False, "OSError: disk full")
