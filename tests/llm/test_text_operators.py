@@ -118,7 +118,7 @@ def test_secrets_are_found_and_masked(spark):
     # Made-up credentials.
     digits = [f"{i * 7919 ** 9:032x}"[-32:] for i in range(1, 60)]
     rows = [(i, f'é text token = "{d}" end', "s", 0) for i, d in enumerate(digits)]
-    rows += [(100, f"bare {digits[5][:24]} here", "s", 0), (101, "password: short api-key=12345678 AKIA" + "A1" * 6, "s", 0)]
+    rows += [(100, f"bare {digits[5][:24]} here", "s", 0), (101, "password: short api_key=12345678 AKIA" + "A1" * 6, "s", 0)]
     rows += [(102, None, "s", 0), (103, "a perfectly ordinaryandveryverylongword here", "s", 0)]
     docs = spark.createDataFrame(rows, DOCS)
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in secret_spans(docs).collect()}
