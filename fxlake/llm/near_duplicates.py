@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fxlake.llm.batches import in_small_parts, text_rows
 from fxlake.llm.components import connected_components, local_roots
 from fxlake.llm.storage import stored
 from fxlake.llm.words import mix, shingle_sets
-from fxlake.sources.tables import spread_small_input
 
 # Sketch coordinates that must agree for two documents to share a bucket.
 BAND_ROWS = 8
@@ -80,7 +80,7 @@ def _groups_of(sets: Iterator[np.ndarray], elements: int = 400_000, count: int =
 
 def _sketch_rows(k: int, bands: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_parts(batches):
             row = 0
             for sets in _groups_of(shingle_sets(batch.column(1), k)):
                 sizes = np.array([len(s) for s in sets], dtype=np.int64)
@@ -110,7 +110,7 @@ def _sketch_rows(k: int, bands: int) -> Callable:
 
 def _set_rows(k: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_parts(batches):
             row = 0
             for sets in _groups_of(shingle_sets(batch.column(1), k)):
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
@@ -128,7 +128,7 @@ def _similar_rows(min_percent: int) -> Callable:
         return [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_parts(batches):
             passed = []
             for x, y in zip(sets_of(batch.column("left_set")), sets_of(batch.column("right_set"))):
                 small, large = (x, y) if len(x) < len(y) else (y, x)
@@ -285,7 +285,7 @@ def near_duplicate_groups(
     versions of one document.  Other columns of ``docs`` are ignored.
     """
     kind = docs.select(id_col).dtypes[0][1]
-    texts = spread_small_input(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")))
+    texts = text_rows(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")))
     sketched = stored(
         texts.mapInArrow(
             _sketch_rows(shingle_words, band_count(min_percent)),

@@ -10,16 +10,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
+from fxlake.llm.batches import in_small_parts, text_rows
 from fxlake.llm.text_classifier import id_and_text
-from fxlake.sources.tables import spread_small_input
 
 SEQUENCE_TOKENS = 4096
 # Tokens that a task packs at a time; its memory does not grow beyond a few times this.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 2_000_000
 # Words whose ids a worker process remembers before it lets go of those not met since.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 
 class WordTokenizer:
@@ -186,10 +187,12 @@ def pack_documents(
     unique and not consecutive.  Repeated rows and null ids are packed like any others;
     an empty table gives no rows.  Other columns are ignored.
     """
-    texts = spread_small_input(id_and_text(docs, id_col, text_col))
+    texts = text_rows(id_and_text(docs, id_col, text_col))
     kind = dict(texts.dtypes)["id"]
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
+    id_type = to_arrow_type(texts.schema["id"].dataType)
+
     def packed(ids: list, tokens: list[np.ndarray], first_sequence: int) -> tuple[list[pa.RecordBatch], int]:
         lengths = np.array([len(t) for t in tokens], np.int64)
         document, start, size = cut_pieces(lengths, capacity)
@@ -197,14 +200,14 @@ def pack_documents(
         pieces, window, offset = refill_loose_windows(np.column_stack([document, start, size]), window, offset, capacity)
         document, start, size = pieces.T
         batches = []
-        for low in range(0, len(document), 2_000):
-            part = slice(low, low + 2_000)
+        for low in range(0, len(document), 500):
+            part = slice(low, low + 500)
             parts = [tokens[d][s : s + n] for d, s, n in zip(document[part], start[part], size[part])]
             bounds = np.concatenate([[0], np.cumsum(size[part])]).astype(np.int32)
             batches.append(
                 pa.RecordBatch.from_arrays(
                     [
-                        pa.array([ids[d] for d in document[part]]),
+                        pa.array([ids[d] for d in document[part]], id_type),
                         pa.array(start[part]),
                         pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(parts).astype(np.int32))),
                         pa.array(lengths[document[part]]),
@@ -220,17 +223,16 @@ def pack_documents(
         tokenizer = _tokenizer(definition.value)
         sequence = TaskContext.get().partitionId() << 32
         ids, tokens, held = [], [], 0
-        for batch in batches:
-            for low in range(0, len(batch), 500):
-                part = batch.slice(low, 500)
-                for id_, found in zip(part.column("id"), tokenizer.encode([t or "" for t in part.column("text").to_pylist()])):
-                    ids.append(id_)
-                    tokens.append(np.append(found, np.uint32(end_id)))
-                    held += len(found) + 1
-                if held >= BLOCK_TOKENS:
-                    done, sequence = packed(ids, tokens, sequence)
-                    yield from done
-                    ids, tokens, held = [], [], 0
+        for batch in in_small_parts(batches):
+            encoded = tokenizer.encode([t or "" for t in batch.column("text").to_pylist()])
+            for id_, found in zip(batch.column("id").to_pylist(), encoded):
+                ids.append(id_)
+                tokens.append(np.append(found, np.uint32(end_id)))
+                held += len(found) + 1
+            if held >= BLOCK_TOKENS:
+                done, sequence = packed(ids, tokens, sequence)
+                yield from done
+                ids, tokens, held = [], [], 0
         if ids:
             yield from packed(ids, tokens, sequence)[0]
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.llm.automata import ALPHABET, FormatAutomaton
+from fxlake.llm.batches import in_small_parts, text_rows
 from fxlake.llm.text_classifier import id_and_text
-from fxlake.sources.tables import spread_small_input
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -76,7 +76,7 @@ class SecretFinder:
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_small_parts(batches):
         found = set()
         for text in batch.column("text").to_pylist():
             if text:
@@ -126,12 +126,12 @@ def secret_spans(
     A null or empty text has no spans; repeated rows have equal ones; null ids stay; other
     columns are ignored.
     """
-    texts = spread_small_input(id_and_text(docs, id_col, text_col))
+    texts = text_rows(id_and_text(docs, id_col, text_col))
     finder = docs.sparkSession.sparkContext.broadcast(learn_secrets(texts, labelled))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), *((n, pa.int64()) for n in ("start", "end", "secret_start"))]))
-        for batch in batches:
+        for batch in in_small_parts(batches):
             rows = [
                 [{"kind": KINDS[k], "start": a, "end": b, "secret_start": s} for a, k, b, s in finder.value.spans(t or "")]
                 for t in batch.column("text").to_pylist()
@@ -154,11 +154,11 @@ def masked(text: str, spans: list[Span]) -> str:
 def mask_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """``docs`` with the secrets in ``text`` masked and ``n_chars``, if there, brought up to
     date in those rows.  All rows and columns stay."""
-    docs = spread_small_input(docs)
+    docs = text_rows(docs)
     finder = docs.sparkSession.sparkContext.broadcast(learn_secrets(docs, labelled))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_parts(batches):
             columns = {name: batch.column(name) for name in batch.schema.names}
             texts = columns["text"].to_pylist()
             changed = {i: masked(t, spans) for i, t in enumerate(texts) if t and (spans := finder.value.spans(t))}

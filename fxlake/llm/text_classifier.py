@@ -11,8 +11,8 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxlake.llm.batches import in_small_parts, text_rows
 from fxlake.llm.pu_learning import LinearModel, SparseRows
-from fxlake.sources.tables import spread_small_input
 
 Features = Callable[[pa.Array], SparseRows]
 
@@ -22,8 +22,8 @@ class SampleBounds:
     """Most documents that a fit reads.  Both samples are the first ones by a hash of
     the id, so reruns agree and more data does not change their make-up."""
 
-    positives: int = 4_000
-    unlabelled: int = 8_000
+    positives: int = 2_500
+    unlabelled: int = 5_000
 
 
 def _first_by_hash(ids: DataFrame, bound: int) -> DataFrame:
@@ -44,14 +44,14 @@ def training_rows(
     chosen = positive.withColumn("positive", F.lit(True)).unionAll(anything.withColumn("positive", F.lit(False)))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_parts(batches):
             rows = features(batch.column("text"))
             start = pa.array(rows.start.astype(np.int32))
             index, value = (pa.ListArray.from_arrays(start, pa.array(x)) for x in (rows.index, rows.value))
             yield pa.RecordBatch.from_arrays([batch.column("positive"), index, value], ["positive", "index", "value"])
 
     table = (
-        docs.join(F.broadcast(chosen), "id")
+        text_rows(docs).join(F.broadcast(chosen), "id")
         .select("positive", "text")
         .mapInArrow(extract, "positive boolean, index array<int>, value array<float>")
         .toArrow()
@@ -71,11 +71,11 @@ def scored(docs: DataFrame, model: LinearModel, features: Features) -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_parts(batches):
             scores = shared.value.score(features(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())], ["id", "score"])
 
-    return spread_small_input(docs).mapInArrow(run, f"id {kind}, score double")
+    return text_rows(docs).mapInArrow(run, f"id {kind}, score double")
 
 
 def rows_by_score(docs: DataFrame, model: LinearModel, features: Features, below: float) -> DataFrame:
@@ -83,11 +83,11 @@ def rows_by_score(docs: DataFrame, model: LinearModel, features: Features, below
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_parts(batches):
             scores = shared.value.score(features(batch.column("text").cast(pa.string())))
             yield batch.filter(pa.array(scores < below))
 
-    return spread_small_input(docs).mapInArrow(run, docs.schema)
+    return text_rows(docs).mapInArrow(run, docs.schema)
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
