@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,9 @@ SEQUENCE_TOKENS = 4096
 # Tokens that a task packs at a time; its memory does not grow beyond a few times this.
 BLOCK_TOKENS = 2_000_000
 # Words whose ids a worker process remembers before it lets go of those not met since.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 300_000
+# ASCII marks that are never part of a token with the letter before them.
+MARKS = punctuation.replace("'", "")
 
 
 class WordTokenizer:
@@ -37,15 +40,29 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
         self._earlier: dict[str, bytes] = {}
-        mark, *parts = self._ids([self.MARK, "a", "b,", "c"])
+        mark, *parts = self._ids([self.MARK, "a", "b", ",", "c"])
         self._mark = mark[0]
         whole = self._ids([f"a b,\n {self.MARK} c"])[0]
-        self._by_word = len(mark) == 1 and whole == [*parts[0], *parts[1], *mark, *parts[2]]
+        self._by_word = len(mark) == 1 and whole == [*parts[0], *parts[1], *parts[2], *mark, *parts[3]]
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
+        """Adds new words.  Marks after a last letter are encoded apart, as a word comes
+        with many of them."""
+        cut = {}
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if 0 < len(stem) < len(word) and stem[-1] in ascii_letters:
+                cut[word] = (stem, word[len(stem) :])
+        parts = set(words).difference(cut).union(*cut.values()).difference(self._known)
+        again = parts & self._earlier.keys()
+        self._known.update((w, self._earlier[w]) for w in again)
+        self._encode_words(list(parts - again))
+        self._known.update((word, self._known[stem] + self._known[marks]) for word, (stem, marks) in cut.items())
+
+    def _encode_words(self, words: list[str]) -> None:
         marked = [w for w in words if self.MARK in w]
         self._known.update((w, np.array(ids, np.uint32).tobytes()) for w, ids in zip(marked, self._ids(marked)))
         plain = [w for w in words if self.MARK not in w]
@@ -63,9 +80,7 @@ class WordTokenizer:
         if len(self._known) > REMEMBERED_WORDS:
             self._earlier, self._known = self._known, {}
         new = set().union(*split).difference(self._known)
-        again = new & self._earlier.keys()
-        self._known.update((w, self._earlier[w]) for w in again)
-        self._learn(list(new - again))
+        self._learn(list(new))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.uint32) for words in split]
 
 
