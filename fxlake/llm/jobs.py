@@ -7,14 +7,9 @@ toxic``) and ``embeddings`` (``vec_id, embedding, label``), one Parquet dataset
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import pandas_udf
-from pyspark.sql.types import LongType
 
 from fxlake.llm.licenses import license_scan
 from fxlake.llm.mixing import document_copies
@@ -70,11 +65,6 @@ def quality_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scores, fold(F.col("doc_id"), 5) == 0)
 
 
-@pandas_udf(LongType())
-def _ids_checksum(ids: pd.Series) -> pd.Series:
-    return ids.map(lambda x: zlib.crc32(np.asarray(x, dtype="<u4").tobytes()))
-
-
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of
     its token ids."""
@@ -83,7 +73,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         "doc_id",
         "start",
         F.size("ids").cast("bigint").alias("length"),
-        _ids_checksum("ids").alias("ids_crc32"),
+        "ids_crc32",
         "doc_tokens",
         "sequence_id",
         "offset",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -194,7 +195,8 @@ def pack_documents(
     A document is the ids of its text followed by ``end_id``; a null or empty text is
     that id alone.  One longer than a sequence is first cut into full windows and a
     rest; the few windows that stay loose are refilled by cutting further.  Returns one row per piece: ``<id_col>, start`` (tokens of the document before
-    it), ``ids, doc_tokens, sequence_id, offset``.  Pieces of a sequence lie side by side
+    it), ``ids, ids_crc32`` (of the ids as little-endian 32-bit numbers, for readers to verify
+    a piece), ``doc_tokens, sequence_id, offset``.  Pieces of a sequence lie side by side
     from offset 0.
 
     Each task packs its own documents, in blocks of ``BLOCK_TOKENS``, so nothing is
@@ -225,11 +227,12 @@ def pack_documents(
                         pa.array([ids[d] for d in document[part]], id_type),
                         pa.array(start[part]),
                         pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(parts).astype(np.int32))),
+                        pa.array([zlib.crc32(p.astype("<u4", copy=False)) for p in parts], pa.int64()),
                         pa.array(lengths[document[part]]),
                         pa.array(window[part] + first_sequence),
                         pa.array(offset[part]),
                     ],
-                    ["id", "start", "ids", "doc_tokens", "sequence_id", "offset"],
+                    ["id", "start", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
                 )
             )
         return batches, first_sequence + int(window.max()) + 1
@@ -251,5 +254,5 @@ def pack_documents(
         if ids:
             yield from packed(ids, tokens, sequence)[0]
 
-    schema = f"id {kind}, start bigint, ids array<int>, doc_tokens bigint, sequence_id bigint, offset bigint"
+    schema = f"id {kind}, start bigint, ids array<int>, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
     return texts.mapInArrow(run, schema).withColumnRenamed("id", id_col)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -44,6 +45,7 @@ def test_packing_keeps_every_token_once(spark):
     for r in rows:
         pieces[r.doc_id].append((r.start, r.ids, r.doc_tokens))
         sequences[r.sequence_id].append((r.offset, len(r.ids)))
+        assert r.ids_crc32 == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in r.ids))
     tokenizer = WordTokenizer(definition)
     for i, text in enumerate(texts):
         ids = [x for start, part, _ in sorted(pieces[i]) for x in part]
