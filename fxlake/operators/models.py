@@ -8,7 +8,6 @@ import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,37 +79,39 @@ def rejection_pipeline(features: list[str], reg_param: float = 0.01) -> Pipeline
     return Pipeline(stages=stages)
 
 
-def _validation_auc(train: DataFrame, valid: DataFrame, features: list[str]) -> float:
-    model = rejection_pipeline(features).fit(train)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC")
-    return evaluator.evaluate(model.transform(valid))
-
-
-def select_features(examples: DataFrame, candidates: list[str] = FEATURES, min_gain: float = 0.002) -> list[str]:
-    """Greedy forward selection: holding out the latest quarter of the training
-    period, keep adding the feature that raises validation AUC most, while it
-    raises it by at least ``min_gain``.  Categories with few trades per value
-    otherwise add noise that lowers ranking quality on later trades."""
+def feature_gains(examples: DataFrame, smoothing: int = 100) -> dict[str, float]:
+    """How much better each feature's rejection rates of the earlier three quarters of
+    the period predict the latest quarter than the overall rate does, as a gain in log
+    likelihood.  Rates of values with few trades are drawn to the overall rate by
+    ``smoothing`` trades.  One aggregation finds all gains."""
     cut = examples.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.75).alias("c")).first()["c"]
     if cut is None:
-        return []
-    early = examples.where(F.unix_micros("timestamp") < cut).cache()
-    late = examples.where(F.unix_micros("timestamp") >= cut).cache()
-    labels = late.agg(F.countDistinct("label").alias("n")).first()["n"]
-    chosen: list[str] = []
-    best = 0.5
-    if labels < 2 or early.agg(F.countDistinct("label").alias("n")).first()["n"] < 2:
-        return chosen
-    while len(chosen) < len(candidates):
-        scores = {f: _validation_auc(early, late, [*chosen, f]) for f in candidates if f not in chosen}
-        feature, auc = max(scores.items(), key=lambda kv: kv[1])
-        if auc < best + min_gain:
-            break
-        chosen.append(feature)
-        best = auc
-    early.unpersist()
-    late.unpersist()
-    return chosen
+        return {}
+    late, rejected = F.unix_micros("timestamp") >= cut, F.col("label") == 1
+    values = examples.select(
+        late.alias("late"),
+        rejected.alias("rejected"),
+        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])).alias("v"),
+    )
+    counts = values.groupBy("v.feature", "v.value").agg(
+        F.count_if(~F.col("late")).alias("early"),
+        F.count_if(~F.col("late") & F.col("rejected")).alias("early_rejected"),
+        F.count_if(F.col("late") & F.col("rejected")).alias("late_rejected"),
+        F.count_if(F.col("late") & ~F.col("rejected")).alias("late_accepted"),
+    )
+    overall = examples.where(~late).agg(F.avg("label").alias("rate")).first()["rate"]
+    if not overall or overall == 1:
+        return {}
+    rate = (F.col("early_rejected") + smoothing * overall) / (F.col("early") + smoothing)
+    gain = F.col("late_rejected") * F.log(rate / overall) + F.col("late_accepted") * F.log((1 - rate) / (1 - overall))
+    return {r.feature: r.gain for r in counts.groupBy("feature").agg(F.sum(gain).alias("gain")).collect()}
+
+
+def select_features(examples: DataFrame, min_gain: float = 2.0) -> list[str]:
+    """Features whose earlier rejection rates carry over to later trades.  Others add
+    noise that lowers ranking quality."""
+    gains = feature_gains(examples)
+    return [f for f in FEATURES if gains.get(f, 0.0) >= min_gain]
 
 
 def score_rejections(trades: DataFrame, train_before: str, features: list[str] | None = None) -> DataFrame:

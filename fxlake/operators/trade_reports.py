@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fxlake.functions.time_keys import hour_start, ingest_hour_start, seconds_between
 from fxlake.operators.lookups import attach_code_description, bounded_broadcast, code_descriptions, trim_space
+from fxlake.session import materialize
 
 FILLED = "FILLED"
 REJECTED_STATUSES = ["REJECTED", "REJECTED_EXPIRED"]
@@ -245,12 +246,16 @@ def describe_trade_codes(trades: DataFrame, trade_codes: DataFrame) -> DataFrame
 
 def rate_outlier_flags(trades: DataFrame, max_deviation: float = 0.02) -> DataFrame:
     """Trades whose carried rate is more than ``max_deviation`` (relative) away from
-    the median carried rate of the same pair and trade date."""
+    the median carried rate of the same pair and trade date.  Equal rates are counted
+    first, so a busy pair brings one row per distinct rate to its median."""
     base = trades.where(
         F.col("timestamp").isNotNull() & F.col("currency_pair").isNotNull() & F.col("current_rate").isNotNull()
     ).select("seq_no", "currency_pair", "current_rate", trade_date().alias("_d"))
-    medians = base.groupBy("currency_pair", "_d").agg(F.median("current_rate").alias("median_rate"))
-    medians = bounded_broadcast(medians)
+    counted = base.groupBy("currency_pair", "_d", "current_rate").agg(F.count(F.lit(1)).alias("_n"))
+    medians = counted.groupBy("currency_pair", "_d").agg(
+        F.percentile("current_rate", 0.5, F.col("_n")).alias("median_rate")
+    )
+    medians = bounded_broadcast(materialize(medians))
     deviation = F.try_divide(F.abs(F.col("current_rate") - F.col("median_rate")), F.col("median_rate"))
     return (
         base.join(medians, ["currency_pair", "_d"])
