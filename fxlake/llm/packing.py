@@ -67,7 +67,7 @@ class WordTokenizer:
         marked = [w for w in words if self.MARK in w]
         self._known.update((w, np.array(ids, np.uint32).tobytes()) for w, ids in zip(marked, self._ids(marked)))
         plain = [w for w in words if self.MARK not in w]
-        groups = [plain[i : i + 500] for i in range(0, len(plain), 500)]
+        groups = [plain[i : i + 50] for i in range(0, len(plain), 50)]
         for group, ids in zip(groups, self._ids([f" {self.MARK} ".join(g) for g in groups])):
             found = np.array([*ids, self._mark], np.uint32)
             ends = (4 * np.flatnonzero(found == self._mark)).tolist()
