@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters, punctuation
 
@@ -23,7 +24,7 @@ SEQUENCE_TOKENS = 4096
 BLOCK_TOKENS = 2_000_000
 # Words whose ids a worker process remembers before it lets go of those not met since.
 REMEMBERED_WORDS = 300_000
-# ASCII marks that are never part of a token with the letter before them.
+# ASCII marks that only added tokens join with the letter before them.
 MARKS = punctuation.replace("'", "")
 
 
@@ -41,21 +42,25 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
         self._earlier: dict[str, bytes] = {}
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        # A letter and the mark after it, where an added token holds them side by side.
+        self._joined = {a + b for t in added for a, b in pairwise(t.lower()) if a in ascii_letters and b in MARKS}
         mark, *parts = self._ids([self.MARK, "a", "b", ",", "c"])
         self._mark = mark[0]
         whole = self._ids([f"a b,\n {self.MARK} c"])[0]
-        self._by_word = len(mark) == 1 and whole == [*parts[0], *parts[1], *parts[2], *mark, *parts[3]]
+        in_words = len(mark) == 1 and whole == [*parts[0], *parts[1], *parts[2], *mark, *parts[3]]
+        self._by_word = in_words and not any(c.isspace() for t in added for c in t)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
         """Adds new words.  Marks after a last letter are encoded apart, as a word comes
-        with many of them."""
+        with many of them, unless an added token such as ``<|endoftext|>`` may span both."""
         cut = {}
         for word in words:
             stem = word.rstrip(MARKS)
-            if 0 < len(stem) < len(word) and stem[-1] in ascii_letters:
+            if 0 < len(stem) < len(word) and stem[-1] in ascii_letters and word[len(stem) - 1 :][:2].lower() not in self._joined:
                 cut[word] = (stem, word[len(stem) :])
         parts = set(words).difference(cut).union(*cut.values()).difference(self._known)
         again = parts & self._earlier.keys()

@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fxlake.llm.automata import FormatAutomaton
 from fxlake.llm.chat import format_conversations, learned_text, read_turns
@@ -60,6 +61,16 @@ def test_packing_keeps_every_token_once(spark):
     assert sum(512 - n for n in used if n & (n - 1)) < 0.02 * sum(used)
 
 
+def test_added_tokens_keep_their_one_id():
+    definition = open(tokenizer_file(), encoding="utf-8").read()
+    # Made-up texts that hold the vocabulary's added tokens, alone, inside words and in capitals.
+    texts = ["<|endoftext|>", "a <|startoftext|> b", "x<|endoftext|>, y<|startoftext|>.\n(<|endoftext|>)", "<|ENDOFTEXT|> text| end|>"]
+    plain = Tokenizer.from_str(definition)
+    encoded = [ids.tolist() for ids in WordTokenizer(definition).encode(texts)]
+    assert encoded == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoded[0] == [plain.token_to_id("<|endoftext|>")]
+
+
 def test_best_fit_takes_the_tightest_window():
     window, offset = best_fit_decreasing(np.array([6, 5, 4, 5, 10]), 10)
     assert offset[4] == 0 and sorted(np.bincount(window, [6, 5, 4, 5, 10])) == [10, 10, 10]
