@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known sentences, normalised (lower case, single spaces, no punctuation at the ends), with
-# an identifier each.
+# Known sentences, normalised (lower case, single spaces, no quotation marks, no punctuation at
+# the ends), with an identifier each.
 SENTENCES = {
     "released under the mit license": "MIT-NAME",
     "licensed under the mit license": "MIT-NAME",
     "this project is licensed under the mit license": "MIT-NAME",
     "permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-    'documentation files (the "software"), to deal in the software without restriction, including without limitation '
+    "documentation files (the software), to deal in the software without restriction, including without limitation "
     "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the software, and "
     "to permit persons to whom the software is furnished to do so, subject to the following conditions": "MIT-GRANT",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of "
     "the software": "MIT-NOTICE",
     "licensed under the apache license, version 2.0": "APACHE-NAME",
-    'licensed under the apache license, version 2.0 (the "license")': "APACHE-NAME",
+    "licensed under the apache license, version 2.0 (the license)": "APACHE-NAME",
     "you may not use this file except in compliance with the license": "APACHE-COMPLY",
     "you may obtain a copy of the license at http://www.apache.org/licenses/license-2.0": "APACHE-COPY",
     "this work is licensed under the gnu general public license, version 3": "GPL3-NAME",
@@ -46,11 +49,20 @@ RULES = (
 )
 
 
-def normalised(sentence: Column) -> Column:
-    """A sentence in lower case with single spaces, without quotes of other shapes and
-    without punctuation at its ends."""
-    plain = F.translate(F.lower(sentence), "“”‘’", "\"\"''")
-    return F.regexp_replace(F.regexp_replace(plain, r"\s+", " "), r"^[\s*#/;.:-]+|[\s*/;.:,-]+$", "")
+# Marks of comments and lists around a line.
+LINE_MARKS = r"(?md)^(?:[ \t*#/;%<>|!-]+|(?:dnl|rem)[ \t]+)+|[ \t*#/<>|-]+$"
+# A sentence starts after another one or on a new line, unless that goes on in lower case, and
+# ends likewise.
+START = r"(?:(?<=\A|[.:;!?]\s{1,4}|\n\n)|(?<=\n)(?-i:(?![a-z(])))"
+END = r"(?=[.:;,!?]*(?:\z|\n\n|\n(?-i:(?![a-z(])))|[.:;!?]+\s)"
+# Every known sentence has one of these.
+HINTS = ("licen", "permission", "rights reserved")
+
+
+def _sentence_pattern() -> str:
+    """Finds known sentences however their words are spread over lines, the longest first."""
+    known = sorted(SENTENCES, key=len, reverse=True)
+    return f"(?i){START}(?:{'|'.join(r'\s+'.join(map(re.escape, s.split())) for s in known)}){END}"
 
 
 def _rule_pattern(sentences: tuple[str, ...]) -> str:
@@ -60,24 +72,22 @@ def _rule_pattern(sentences: tuple[str, ...]) -> str:
 def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``<id_col>, licenses, sentences`` for each row of ``docs``.
 
-    The text is cut into sentences at line breaks and after sentence ends; each one known
-    gives its identifier, ``sentences`` lists these in order, and ``licenses`` the rules
-    found in that list, in the text's order and once each.  A licence text broken over
-    lines is known too where joining its lines gives a known sentence.
+    Each known sentence gives its identifier, whether it stands in plain text or in a
+    comment and wherever its lines break; ``sentences`` lists these in order, and
+    ``licenses`` the rules found in that list, in the text's order and once each.
 
     A null or empty text, or one without a licence, has empty arrays.  Repeated rows give
     equal rows, null ids stay, other columns are ignored.
     """
     known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
     text = F.coalesce(text_col, F.lit(""))
-    # A sentence ends at a full stop, colon or semicolon before white space, or at a line
-    # break that the next line does not continue in lower case.
-    sentences = F.split(text, r"(?<=[.:;!?])\s+|\n(?!\s*[a-z(])")
-    # Only sentences with a word that every known one has are worth normalising.
-    likely = F.filter(sentences, lambda s: s.rlike("(?i)licen[sc]e|permission|rights reserved|copyright|free software"))
+    lower = F.lower(text)
+    likely = reduce(Column.__or__, (lower.contains(hint) for hint in HINTS))
+    plain = F.regexp_replace(F.translate(text, "\r\"'`“”‘’", ""), LINE_MARKS, "")
+    hits = F.when(likely, F.regexp_extract_all(plain, F.lit(_sentence_pattern()), F.lit(0))).otherwise(F.array().cast("array<string>"))
     found = docs.select(
         F.col(id_col).alias("id"),
-        F.array_compact(F.transform(likely, lambda s: F.try_element_at(known, normalised(s)))).alias("sentences"),
+        F.transform(hits, lambda s: F.try_element_at(known, F.lower(F.regexp_replace(s, r"\s+", " ")))).alias("sentences"),
     )
     pattern = "|".join(f"({_rule_pattern(needed)})" for _, needed in RULES)
     line = F.concat(F.array_join("sentences", " "), F.lit(" "))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 import zlib
 from collections import defaultdict
 
@@ -15,7 +16,7 @@ from fxlake.llm.automata import FormatAutomaton
 from fxlake.llm.chat import format_conversations, learned_text, read_turns
 from fxlake.llm.fingerprints import add_fingerprint, fingerprint_position, likeness
 from fxlake.llm.jobs import tokenizer_file
-from fxlake.llm.licenses import license_scan
+from fxlake.llm.licenses import RULES, license_scan
 from fxlake.llm.mixing import document_copies, mix_documents
 from fxlake.llm.packing import WordTokenizer, best_fit_decreasing, pack_documents
 from fxlake.llm.secrets import known_spans, mask_secrets, secret_spans
@@ -106,6 +107,43 @@ def test_licences(spark):
     assert [r.licenses for r in rows] == [["MIT", "Apache-2.0"], [], [], ["GPL-3.0-only"]]
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom
+the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+GPL3 = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."""
+NOTICES = {
+    "MIT": [MIT, "Released under the MIT License."],
+    "Apache-2.0": [APACHE],
+    "GPL-3.0-or-later": [GPL3],
+    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
+    "all-rights-reserved": ["All rights reserved."],
+}
+
+
+def test_each_licence_notice_is_known_plain_and_in_comments(spark):
+    rows = []
+    for name, notices in NOTICES.items():
+        for notice in notices:
+            for width in (30, 72, 500):
+                lines = [line for part in notice.split("\n\n") for line in [*textwrap.wrap(part, width), ""]]
+                for first, mark, last in [("", "", ""), ("", "# ", ""), ("", "// ", ""), ("/*\n", " * ", "\n */")]:
+                    rows.append((name, f"Some code.\n\n{first}" + "\n".join(mark + x for x in lines) + f"{last}\nmore = 1"))
+    found = license_scan(spark.createDataFrame(rows, "name string, text string"), "name").collect()
+    assert {r.name for r, _ in zip(found, rows)} == {name for name, *_ in RULES}
+    assert [(r.name, r.licenses) for r in found if r.licenses != [r.name]] == []
+
+
 def test_sources_meet_their_targets(spark):
     rows = [(i, "w " * (1 + i * 7919 % 40), [None, "a", "b", "b"][i % 4], 0) for i in range(4000)] + [(4000, None, "a", 0), (4001, "", "b", 0)]
     docs = spark.createDataFrame(rows, DOCS)
