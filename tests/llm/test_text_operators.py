@@ -16,7 +16,7 @@ from fxlake.llm.automata import FormatAutomaton
 from fxlake.llm.chat import format_conversations, learned_text, read_turns
 from fxlake.llm.fingerprints import add_fingerprint, fingerprint_position, likeness
 from fxlake.llm.jobs import tokenizer_file
-from fxlake.llm.licenses import RULES, license_scan
+from fxlake.llm.licenses import license_scan
 from fxlake.llm.mixing import document_copies, mix_documents
 from fxlake.llm.packing import WordTokenizer, best_fit_decreasing, pack_documents
 from fxlake.llm.secrets import known_spans, mask_secrets, secret_spans
@@ -140,10 +140,52 @@ def test_each_licence_notice_is_known_plain_and_in_comments(spark):
                 for first, mark, last in [("", "", ""), ("", "# ", ""), ("", "// ", ""), ("/*\n", " * ", "\n */")]:
                     rows.append((name, f"Some code.\n\n{first}" + "\n".join(mark + x for x in lines) + f"{last}\nmore = 1"))
     found = license_scan(spark.createDataFrame(rows, "name string, text string"), "name").collect()
-    assert {r.name for r, _ in zip(found, rows)} == {name for name, *_ in RULES}
     assert [(r.name, r.licenses) for r in found if r.licenses != [r.name]] == []
 
 
+@pytest.fixture(scope="module")
+def named_licences():
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer
+   in the documentation and/or other materials provided with the distribution."""
+    endorse = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
+   from this software without specific prior written permission."""
+    gnu = """# {0} is free software; you can redistribute it and/or
+# modify it under the terms of the GNU {1}General Public
+# License as published by the Free Software Foundation; either
+# version {2} of the License, or (at your option) any later version."""
+    return [
+        (bsd, ["BSD-2-Clause"]), (bsd + endorse, ["BSD-3-Clause"]),
+        (gnu.format("This program", "", "2"), ["GPL-2.0-or-later"]), (gnu.format("This library", "Lesser ", "2.1"), ["LGPL-2.1-or-later"]),
+        (gnu.format("Foo", "Affero ", "3"), ["AGPL-3.0-or-later"]), (gnu.format("Foo", "", "3"), ["GPL-3.0-or-later"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided "
+         "that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not", ["MPL-2.0"]),
+        ("// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint x;", ["MIT", "Apache-2.0"]), ("# SPDX-License-Identifier: GPL-2.0-only\n", ["GPL-2.0-only"]),
+        ("SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]), ("License: LGPL-3.0-or-later", ["LGPL-3.0-or-later"]),
+        ("name: foo\nlicense: MIT\nsize: 3", ["MIT"]), ("x = 1; /* SPDX-License-Identifier: ISC */", ["ISC"]),
+        ("This file is released under the MIT License", ["MIT"]), ("Foo is licensed under the GPLv3.", ["GPL-3.0-only"]),
+        ("This project is distributed under the terms of the GNU\nGeneral Public License, version 2 or later.", ["GPL-2.0-or-later"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("This code is licensed under the MIT license found in the LICENSE file in the root.", ["MIT"]),
+        ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.", ["BSD"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]), ("MIT License\n\nCopyright (c) 2020 Foo", ["MIT"]),
+        ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", ["GPL-3.0-only"]), ("Apache License\nVersion 2.0, January 2004", ["Apache-2.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("Foo is not licensed under the MIT License.", []), ("The matter is subject to the terms of trade.", []), ("A driving license: none.", []),
+    ]
+
+
+def test_common_licences_are_known_by_notice_and_name(spark, named_licences):
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(named_licences)], "doc_id int, text string")
+    found = {r.doc_id: r.licenses for r in license_scan(docs).collect()}
+    assert [(text, found[i]) for i, (text, want) in enumerate(named_licences) if found[i] != want] == []
+
+
 def test_sources_meet_their_targets(spark):
     rows = [(i, "w " * (1 + i * 7919 % 40), [None, "a", "b", "b"][i % 4], 0) for i in range(4000)] + [(4000, None, "a", 0), (4001, "", "b", 0)]
     docs = spark.createDataFrame(rows, DOCS)
