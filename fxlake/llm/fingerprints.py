@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 GRAM_WORDS = 3
 WINDOW_GRAMS = 4
-# A word longer than this many characters counts as several, so a text without spaces
-# has a fingerprint of its parts too.
+# A longer run without white space counts as one word of this many characters from each of
+# its places, so passages of unspaced text are found at any offset.
 LONGEST_WORD = 16
+_SHORT_WORD = rf"(?<!\S)\S{{1,{LONGEST_WORD}}}(?!\S)"
+_ROLLING = rf"(?=({_SHORT_WORD}|\S{{{LONGEST_WORD}}}))(?:{_SHORT_WORD}|\S)"
 # Bits that hold a position below the hash.
 _POSITION_BITS = 24
 
@@ -20,7 +22,8 @@ def add_fingerprint(docs: DataFrame, text_col: str = "text", out_col: str = "fin
     Every run of ``GRAM_WORDS`` words is hashed, ignoring case, and of each
     ``WINDOW_GRAMS`` neighbouring hashes the least is selected, the rightmost of equal
     ones.  So two texts that share ``GRAM_WORDS + WINDOW_GRAMS - 1`` words in a row have a
-    selected hash in common.  ``fingerprint_hash`` and ``fingerprint_position`` split an
+    selected hash in common; without white space between them, ``LONGEST_WORD +
+    GRAM_WORDS + WINDOW_GRAMS - 2`` characters do.  ``fingerprint_hash`` and ``fingerprint_position`` split an
     entry into the hash and the word position of its run.
 
     A shorter text is hashed whole; a null, empty or blank text has an empty fingerprint.
@@ -41,7 +44,12 @@ def add_fingerprint(docs: DataFrame, text_col: str = "text", out_col: str = "fin
         return F.slice(F.col(array), 1, F.greatest(F.size(array) - n, F.least(F.size(array), F.lit(1))))
 
     text = F.lower(F.coalesce(text_col, F.lit("")))
-    split = docs.withColumn(words, F.regexp_extract_all(text, F.lit(rf"\S{{1,{LONGEST_WORD}}}"), F.lit(0)))
+    # Most texts have no long run, and plain words are found faster.
+    long_run = text.rlike(rf"\S{{{LONGEST_WORD + 1}}}")
+    found = F.when(long_run, F.regexp_extract_all(text, F.lit(_ROLLING), F.lit(1))).otherwise(
+        F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0))
+    )
+    split = docs.withColumn(words, found)
     hashed = split.withColumn(grams, F.transform(words, gram)).withColumn(grams, without_last(grams, GRAM_WORDS - 1))
     selected = hashed.withColumn(out_col, F.transform(grams, least_of_window))
     return selected.withColumn(out_col, F.array_distinct(without_last(out_col, WINDOW_GRAMS - 1))).drop(words, grams)

@@ -91,6 +91,19 @@ def test_shared_passages_share_a_fingerprint_hash(spark):
     assert odd[0].fingerprint == odd[1].fingerprint == [] and odd[2].fingerprint == odd[3].fingerprint and odd[4].fingerprint
 
 
+def test_unspaced_passages_share_hashes_at_any_offset(spark):
+    def unspaced(start: int, n: int) -> str:
+        return "".join(chr(0x4E00 + (start + i) * 7919 % 20000) for i in range(n))
+
+    # The shortest passage that is always found, and a long text with one character put in.
+    shared, text = unspaced(9000, 21), unspaced(0, 3000)
+    rows = [(unspaced(100, 40) + shared + unspaced(200, 30), unspaced(300, 40 + i) + shared + unspaced(400, 9)) for i in range(17)]
+    rows.append((text, text[:5] + "x" + text[5:]))
+    pairs = add_fingerprint(add_fingerprint(spark.createDataFrame(rows, "a string, b string"), "a", "x"), "b", "y")
+    found = [r.alike for r in pairs.select(likeness(F.col("x"), F.col("y")).alias("alike")).collect()]
+    assert min(found) > 0 and found[-1] > 0.98
+
+
 def test_equal_hashes_take_the_rightmost_position(spark):
     row = add_fingerprint(spark.createDataFrame([("a a a a a a a a",)], "text string")).select(
         F.transform("fingerprint", fingerprint_position).alias("at")
