@@ -16,12 +16,14 @@ from fxlake.llm.mixing import document_copies
 from fxlake.llm.near_duplicates import near_duplicate_groups
 from fxlake.llm.near_vectors import near_vector_groups
 from fxlake.llm.packing import pack_documents
+from fxlake.llm.pieces import encode_pieces
 from fxlake.llm.quality import quality_scores
 from fxlake.llm.secrets import secret_spans
 from fxlake.llm.toxicity import toxicity_scores
 from fxlake.sources.tables import read_table
 
 TOKENIZER_NAME = "word_bpe_49k.json"
+PIECE_MODEL_NAME = "piece_bpe_32k.model"
 END_ID = 2
 # Documents with at least this score are predicted to have the label.
 SCORE_LIMIT = 0.3
@@ -32,9 +34,9 @@ def fold(id_column: Column, folds: int) -> Column:
     return F.crc32(id_column.cast("string")) % folds
 
 
-def tokenizer_file(folder: str | None = None) -> str:
+def tokenizer_file(folder: str | None = None, name: str = TOKENIZER_NAME) -> str:
     """The vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +117,15 @@ def secrets_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings of one label with a cosine of 0.98 or more."""
     return near_vector_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and a digest of the text that
+    they decode to."""
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir, PIECE_MODEL_NAME))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
