@@ -60,12 +60,14 @@ def window_collisions(queries: np.ndarray, others: np.ndarray, width: float) ->
     """On how many projections each of ``others`` lies within ``width`` of each query.
     Each projection is sorted once, and a query's collisions are one run of that order."""
     counts = np.zeros((len(queries), len(others)), np.uint8)
+    place = np.min_scalar_type(len(others))
     for p in range(queries.shape[1]):
         order = np.argsort(others[:, p])
-        line = others[order, p]
-        low, high = (np.searchsorted(line, queries[:, p] + d) for d in (-width, width))
-        for i in range(len(queries)):
-            counts[i, order[low[i] : high[i]]] += 1
+        rank = np.empty(len(others), place)
+        rank[order] = np.arange(len(others), dtype=place)
+        low, high = (np.searchsorted(others[order, p], queries[:, p] + d).astype(place)[:, None] for d in (-width, width))
+        # Ranks below the run wrap around and lie beyond its length.
+        counts += (rank - low) < (high - low)
     return counts
 
 

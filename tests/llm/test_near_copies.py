@@ -9,7 +9,7 @@ import pytest
 
 from fxlake.llm.components import connected_components
 from fxlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, shared_counts, similarity_sketches
-from fxlake.llm.near_vectors import near_vector_groups
+from fxlake.llm.near_vectors import near_vector_groups, window_collisions
 from fxlake.llm.words import shingle_sets
 
 
@@ -112,3 +112,11 @@ def test_vectors_match_all_pairs(spark):
     count = {r[0]: sum(r[0] in pair for pair in links) for r in rows}
     got = near_vector_groups(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
     assert links and {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == {i: (count[i], want[i], want[i] == i) for i in want}
+
+
+def test_collisions_are_counted_on_every_projection():
+    rng = np.random.default_rng(5)
+    for others in (0, 1, 255, 256, 700):
+        a, b = rng.normal(size=(40, 6)), rng.normal(size=(others, 6))
+        want = (np.abs(a[:, None] - b[None]) <= 0.7).sum(axis=2)
+        assert (window_collisions(a, b, 0.7) == want).all()
