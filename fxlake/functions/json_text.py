@@ -1,10 +1,11 @@
 """Strict JSON decoding as Spark column expressions.
 
 Spark's JSON reader is lenient in two ways that matter for trade payloads: it
-ignores text after the first value and it takes single-quoted strings.  Wrapping
-the payload in ``[`` and ``,null]`` and parsing it as an array of objects turns both
-into errors: concatenated values, trailing text, truncation, trailing commas, scalars,
-``null`` and arrays all fail or do not give an array of one object and the null.  NaN and Infinity stay accepted as numbers.
+ignores text after the first value and it takes single-quoted strings.  The payload is
+therefore parsed as the first element of an array whose second one is a closing mark:
+concatenated values, trailing text, truncation, trailing commas, scalars, ``null`` and arrays
+all fail or keep the mark from being that element.  The mark is drawn anew in every
+process, so no payload can hold it.  NaN and Infinity stay accepted as numbers.
 
 Fields are read as raw text (nested objects and arrays come back as compact JSON
 text) so that one unexpected value type never voids the whole record; typed casts
@@ -13,6 +14,7 @@ happen afterwards, one column at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,9 @@ from pyspark.sql import types as T
 
 STRICT = {"allowSingleQuotes": "false"}
 
+END = "_end"
+END_MARK = uuid.uuid4().hex
+
 # JSON allows only space, tab, carriage return and line feed around a value.
 _ENDS_WITH_BRACE = r"\}[ \t\r\n]*$"
 
@@ -52,18 +57,28 @@ def single_object_rows(
     parse into every predicate that reads a field."""
     if element is None:
         element = T.StructType([T.StructField(f, T.StringType()) for f in fields] or [T.StructField("_", T.StringType())])
-    wrapped = F.concat(F.lit("["), F.col(text_col), F.lit(",null]"))
-    parsed = df.withColumn("_arr", F.from_json(wrapped, T.ArrayType(element), STRICT))
-    one = (F.size("_arr") == 2) & F.col(text_col).rlike(_ENDS_WITH_BRACE)
+    parsed = df.withColumn("_arr", _marked_array(F.col(text_col), element))
+    one = _is_single(F.col("_arr"), F.col(text_col))
     generator = F.explode_outer if keep_invalid else F.explode
     rows = parsed.select(*df.columns, generator(F.when(one, F.slice("_arr", 1, 1))).alias(name))
     return rows if keep_invalid else rows.where(F.col(name).isNotNull())
 
 
+def _marked_array(text: Column, element: T.DataType) -> Column:
+    """``text`` and the closing mark, parsed as an array of two."""
+    if isinstance(element, T.StructType):
+        element = T.StructType([*element.fields, T.StructField(END, T.StringType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END}":"{END_MARK}"}}]')), T.ArrayType(element), STRICT)
+
+
+def _is_single(arr: Column, text: Column) -> Column:
+    closed = F.try_element_at(arr, F.lit(2))[END] == END_MARK
+    return (F.size(arr) == 2) & F.coalesce(closed, F.lit(False)) & text.rlike(_ENDS_WITH_BRACE)
+
+
 def _single(text: Column, element: T.DataType) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    arr = F.from_json(wrapped, T.ArrayType(element), STRICT)
-    return F.when((F.size(arr) == 2) & text.rlike(_ENDS_WITH_BRACE), F.try_element_at(arr, F.lit(1)))
+    arr = _marked_array(text, element)
+    return F.when(_is_single(arr, text), F.try_element_at(arr, F.lit(1)))
 
 
 def object_map(text: Column) -> Column:

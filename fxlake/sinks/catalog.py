@@ -2,21 +2,27 @@
 
 The landed trade table is an external table over a folder, partitioned by the
 four ingest keys.  New payload fields become new columns (older files read them
-as null); new hour partitions are registered after each write so that the rows
-become visible to SQL.
+as null); rows are written through the catalog, so new hour partitions are registered and
+a partition may lie in a folder of its own.  What a session without a lasting catalog needs
+to open the table again, its columns and such folders, is noted below ``_catalog``.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions.time_keys import INGEST_KEYS
 
 
+OVERWRITE_MODE_KEY = "spark.sql.sources.partitionOverwriteMode"
+
+
 @dataclass(frozen=True)
 class TableRef:
     """A catalog table and the folder holding its files."""
@@ -66,6 +72,12 @@ def create_external_table(
         f"CREATE TABLE IF NOT EXISTS {ref.qualified} ({', '.join(cols)}) USING parquet "
         f"OPTIONS (compression '{compression}'){parts} LOCATION '{_quote(ref.location)}'"
     )
+    _note_columns(spark, ref, columns)
+
+
+def _note_columns(spark: SparkSession, ref: TableRef, columns: dict[str, str]) -> None:
+    noted = spark.createDataFrame(list(columns.items()), "name string, type string")
+    noted.coalesce(1).write.mode("append").parquet(f"{ref.location}/_catalog/columns")
 
 
 def add_missing_columns(spark: SparkSession, ref: TableRef, columns: dict[str, str]) -> list[str]:
@@ -74,18 +86,40 @@ def add_missing_columns(spark: SparkSession, ref: TableRef, columns: dict[str, s
     new = [(n, t) for n, t in columns.items() if n.lower() not in existing]
     if new:
         spark.sql(f"ALTER TABLE {ref.qualified} ADD COLUMNS ({', '.join(f'`{n}` {t}' for n, t in new)})")
+        _note_columns(spark, ref, dict(new))
     return [n for n, _ in new]
 
 
 def reopen_table(spark: SparkSession, ref: TableRef, partition_keys: list[str]) -> None:
-    """Catalogues a table whose files an earlier session wrote, if this one lacks it."""
+    """Catalogues a table that an earlier session wrote, if this one lacks it."""
     if table_exists(spark, ref):
         return
-    files = read_if_there(spark, ref.location)
-    if files is not None:
-        columns = {f.name: f.dataType.simpleString() for f in files.schema.fields if f.name not in partition_keys}
-        create_external_table(spark, ref, columns, partition_keys)
+    noted = read_if_there(spark, f"{ref.location}/_catalog/columns")
+    if noted is not None:
+        create_external_table(spark, ref, {r.name: r.type for r in noted.distinct().orderBy("name").collect()}, partition_keys)
         spark.sql(f"ALTER TABLE {ref.qualified} RECOVER PARTITIONS")
+        moved = read_if_there(spark, f"{ref.location}/_catalog/partitions")
+        if moved is not None:
+            newest = F.row_number().over(Window.partitionBy(*partition_keys).orderBy(F.desc("moved_at")))
+            locate_partitions(spark, ref, moved.withColumn("place", newest).where("place = 1").collect(), partition_keys)
+
+
+def move_partitions(spark: SparkSession, ref: TableRef, moved: list[tuple], partition_keys: list[str]) -> None:
+    """Lets partitions lie in other folders: ``moved`` has the partition's values and its folder.
+    Each partition changes at once for readers that start from now on."""
+    if moved:
+        schema = ", ".join(f"{name} string" for name in [*partition_keys, "folder"])
+        rows = spark.createDataFrame(moved, schema)
+        rows.withColumn("moved_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{ref.location}/_catalog/partitions")
+        locate_partitions(spark, ref, rows.collect(), partition_keys)
+
+
+def locate_partitions(spark: SparkSession, ref: TableRef, rows: list, partition_keys: list[str]) -> None:
+    for row in rows:
+        values = ", ".join(f"`{k}` = '{row[k]}'" for k in partition_keys)
+        spark.sql(f"ALTER TABLE {ref.qualified} ADD IF NOT EXISTS PARTITION ({values})")
+        spark.sql(f"ALTER TABLE {ref.qualified} PARTITION ({values}) SET LOCATION '{_quote(row.folder)}'")
+    spark.catalog.refreshTable(ref.qualified)
 
 
 def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -100,22 +134,35 @@ def read_if_there(spark: SparkSession, path: str, schema: str | None = None) ->
         return None
 
 
-def register_partitions(spark: SparkSession, ref: TableRef, partitions: list[dict[str, str]]) -> None:
-    """Registers hour partitions (idempotent) and refreshes cached file listings."""
-    if partitions:
-        specs = " ".join(
-            "PARTITION (" + ", ".join(f"`{k}` = '{v}'" for k, v in p.items()) + ")" for p in partitions
-        )
-        spark.sql(f"ALTER TABLE {ref.qualified} ADD IF NOT EXISTS {specs}")
+def in_partitions(partitions: Iterable[Sequence[str]], keys: list[str] = INGEST_KEYS) -> Column:
+    """Whether a row is in one of the partitions, by their values.  The condition compares the
+    partition columns themselves, which the catalog can answer."""
+    last = defaultdict(list)
+    for values in partitions:
+        last[tuple(values[:-1])].append(values[-1])
+    found = F.lit(False)
+    for first, ends in last.items():
+        same = F.col(keys[-1]).isin(sorted(ends))
+        for key, value in zip(keys, first):
+            same &= F.col(key) == value
+        found |= same
+    return found
+
+
+def write_rows(spark: SparkSession, ref: TableRef, rows: DataFrame, sizes: dict[tuple, int], overwrite: bool = False) -> None:
+    """Adds ``rows`` to the table, or puts them in place of the partitions that they fall in."""
+    table = spark.table(ref.qualified)
+    laid_out = spread_for_write(conform(rows, table.columns, dict(table.dtypes)), sizes)
+    mode = spark.conf.get(OVERWRITE_MODE_KEY)
+    # Inserts read this from the session only.  All other partitions stay.
+    spark.conf.set(OVERWRITE_MODE_KEY, "dynamic")
+    try:
+        laid_out.write.insertInto(ref.qualified, overwrite=overwrite)
+    finally:
+        spark.conf.set(OVERWRITE_MODE_KEY, mode)
     spark.catalog.refreshTable(ref.qualified)
 
 
-def partitions_of(df: DataFrame, keys: list[str] = INGEST_KEYS) -> list[dict[str, str]]:
-    """Distinct partition values of ``df``.  A micro-batch spans few hours, so this
-    collects a handful of small rows."""
-    return [r.asDict() for r in df.select(*keys).distinct().collect()]
-
-
 def partition_sizes(df: DataFrame, keys: list[str] = INGEST_KEYS) -> dict[tuple, int]:
     """Rows per partition value of ``df`` (one small row per partition)."""
     return {tuple(r[k] for k in keys): r["_rows"] for r in df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).collect()}

@@ -43,7 +43,17 @@ def stream_messages(spark: SparkSession, data_dir: str, max_files_per_trigger: i
     ``seq_no, shard_id, stream_key, arrived_at, payload``; files are the source
     that can run anywhere.  The table may be one file or a folder of part files.
     """
-    return _stream_records(spark, f"{data_dir.rstrip('/')}/trade_messages*.parquet", None, max_files_per_trigger)
+    return _stream_records(spark, _message_files(data_dir), None, max_files_per_trigger)
+
+
+def _message_files(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/trade_messages*.parquet"
+
+
+def message_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``path, length, modificationTime`` of the files that ``stream_messages`` reads.  Their
+    content is not opened."""
+    return spark.read.format("binaryFile").load(_message_files(data_dir)).select("path", "length", "modificationTime")
 
 
 def stream_parquet_files(
