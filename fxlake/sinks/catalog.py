@@ -9,12 +9,13 @@ to open the table again, its columns and such folders, is noted below ``_catalog
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions.time_keys import INGEST_KEYS
@@ -76,8 +77,8 @@ def create_external_table(
 
 
 def _note_columns(spark: SparkSession, ref: TableRef, columns: dict[str, str]) -> None:
-    noted = spark.createDataFrame(list(columns.items()), "name string, type string")
-    noted.coalesce(1).write.mode("append").parquet(f"{ref.location}/_catalog/columns")
+    noted = spark.createDataFrame([(i, *c) for i, c in enumerate(columns.items())], "place int, name string, type string")
+    noted.withColumn("noted_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{ref.location}/_catalog/columns")
 
 
 def add_missing_columns(spark: SparkSession, ref: TableRef, columns: dict[str, str]) -> list[str]:
@@ -96,29 +97,46 @@ def reopen_table(spark: SparkSession, ref: TableRef, partition_keys: list[str])
         return
     noted = read_if_there(spark, f"{ref.location}/_catalog/columns")
     if noted is not None:
-        create_external_table(spark, ref, {r.name: r.type for r in noted.distinct().orderBy("name").collect()}, partition_keys)
+        create_external_table(spark, ref, {r.name: r.type for r in noted.orderBy("noted_at", "place").collect()}, partition_keys)
         spark.sql(f"ALTER TABLE {ref.qualified} RECOVER PARTITIONS")
         moved = read_if_there(spark, f"{ref.location}/_catalog/partitions")
         if moved is not None:
             newest = F.row_number().over(Window.partitionBy(*partition_keys).orderBy(F.desc("moved_at")))
-            locate_partitions(spark, ref, moved.withColumn("place", newest).where("place = 1").collect(), partition_keys)
+            _locate(spark, ref, moved.withColumn("place", newest).where("place = 1").collect(), partition_keys)
 
 
-def move_partitions(spark: SparkSession, ref: TableRef, moved: list[tuple], partition_keys: list[str]) -> None:
-    """Lets partitions lie in other folders: ``moved`` has the partition's values and its folder.
-    Each partition changes at once for readers that start from now on."""
+def _partition(row: Row, keys: list[str]) -> str:
+    return f"PARTITION ({', '.join(f'`{k}` = {row[k]!r}' for k in keys)})"
+
+
+def _locate(spark: SparkSession, ref: TableRef, rows: list[Row], keys: list[str]) -> None:
+    for row in rows:
+        spark.sql(f"ALTER TABLE {ref.qualified} {_partition(row, keys)} SET LOCATION '{_quote(row.folder)}'")
+    spark.catalog.refreshTable(ref.qualified)
+
+
+def move_partitions(spark: SparkSession, ref: TableRef, moved: dict[tuple, str], keys: list[str] = INGEST_KEYS) -> None:
+    """Lets partitions, named by their values, lie in other folders from now on.  Each one
+    changes at once: readers see either all its old files or all its new ones.  The old files
+    stay where they are and belong to the table's owner."""
     if moved:
-        schema = ", ".join(f"{name} string" for name in [*partition_keys, "folder"])
-        rows = spark.createDataFrame(moved, schema)
+        schema = ", ".join(f"{name} string" for name in [*keys, "folder"])
+        rows = spark.createDataFrame([(*values, folder) for values, folder in moved.items()], schema)
         rows.withColumn("moved_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{ref.location}/_catalog/partitions")
-        locate_partitions(spark, ref, rows.collect(), partition_keys)
+        _locate(spark, ref, rows.collect(), keys)
 
 
-def locate_partitions(spark: SparkSession, ref: TableRef, rows: list, partition_keys: list[str]) -> None:
-    for row in rows:
-        values = ", ".join(f"`{k}` = '{row[k]}'" for k in partition_keys)
-        spark.sql(f"ALTER TABLE {ref.qualified} ADD IF NOT EXISTS PARTITION ({values})")
-        spark.sql(f"ALTER TABLE {ref.qualified} PARTITION ({values}) SET LOCATION '{_quote(row.folder)}'")
+def replace_table(spark: SparkSession, ref: TableRef, rows: DataFrame) -> None:
+    """Stores ``rows`` as the whole table.  They are written to a new folder below the table's
+    location first, so readers see the former table or the new one, never a part."""
+    folder = f"{ref.location}/build-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(folder)
+    if table_exists(spark, ref):
+        spark.sql(f"ALTER TABLE {ref.qualified} SET LOCATION '{_quote(folder)}'")
+    else:
+        ensure_database(spark, ref.database)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        spark.sql(f"CREATE TABLE {ref.qualified} ({columns}) USING parquet LOCATION '{_quote(folder)}'")
     spark.catalog.refreshTable(ref.qualified)
 
 
@@ -149,10 +167,12 @@ def in_partitions(partitions: Iterable[Sequence[str]], keys: list[str] = INGEST_
     return found
 
 
-def write_rows(spark: SparkSession, ref: TableRef, rows: DataFrame, sizes: dict[tuple, int], overwrite: bool = False) -> None:
+def write_rows(
+    spark: SparkSession, ref: TableRef, rows: DataFrame, sizes: dict[tuple, int], keys: list[str] = INGEST_KEYS, overwrite: bool = False
+) -> None:
     """Adds ``rows`` to the table, or puts them in place of the partitions that they fall in."""
     table = spark.table(ref.qualified)
-    laid_out = spread_for_write(conform(rows, table.columns, dict(table.dtypes)), sizes)
+    laid_out = spread_for_write(conform(rows, table.columns, dict(table.dtypes)), sizes, keys)
     mode = spark.conf.get(OVERWRITE_MODE_KEY)
     # Inserts read this from the session only.  All other partitions stay.
     spark.conf.set(OVERWRITE_MODE_KEY, "dynamic")
@@ -175,16 +195,20 @@ def spread_for_write(
     df: DataFrame, sizes: dict[tuple, int], keys: list[str] = INGEST_KEYS, rows_per_file: int | None = None
 ) -> DataFrame:
     """``df`` laid out for a partitioned write: each partition value is cut into
-    ``ceil(rows / rows_per_file)`` pieces by a hash of ``seq_no``, and each
-    piece goes to one task, so a small hour becomes one file and a hot hour is
-    split instead of landing on one task.  A task may write several small hours;
-    the task count stays within twice the cluster's parallelism.  This does not
-    rely on adaptive execution, which a streaming query with state turns off."""
-    if not sizes:
-        return df
+    ``ceil(rows / rows_per_file)`` pieces, so a small hour becomes one file and a hot hour is
+    split instead of landing on one task.  This does not rely on adaptive execution, which a
+    streaming query with state turns off."""
     rows_per_file = rows_per_file or ROWS_PER_FILE
-    buckets = {k: max(1, -(-n // rows_per_file)) for k, n in sizes.items()}
-    split = {k: b for k, b in buckets.items() if b > 1}
+    return in_pieces(df, {k: max(1, -(-n // rows_per_file)) for k, n in sizes.items()}, keys)
+
+
+def in_pieces(df: DataFrame, pieces: dict[tuple, int], keys: list[str] = INGEST_KEYS) -> DataFrame:
+    """``df`` with each partition value cut into a number of pieces by a hash of ``seq_no``, one
+    task to a piece.  A task may write several small pieces; the task count stays within twice
+    the cluster's parallelism."""
+    if not pieces:
+        return df
+    split = {k: b for k, b in pieces.items() if b > 1}
     salt = F.lit(0)
     if split:
         pairs = []
@@ -192,7 +216,7 @@ def spread_for_write(
             pairs += [F.lit("/".join(k)), F.lit(b)]
         n = F.coalesce(F.try_element_at(F.create_map(*pairs), F.concat_ws("/", *keys)), F.lit(1))
         salt = F.pmod(F.xxhash64("seq_no"), n)
-    tasks = min(sum(buckets.values()), 2 * df.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(sum(pieces.values()), 2 * df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(max(tasks, 1), *keys, salt)
 
 
