@@ -123,3 +123,20 @@ def btc_value_of_fills_by_day(trades: DataFrame, closes: DataFrame) -> DataFrame
         F.sum(value).alias("btc_value"),
         F.count_if(F.col("volume").isNull() | F.col("btc_close").isNull()).alias("unpriced_trades"),
     )
+
+
+def quote_close_divergence(quotes: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per currency and date with a quote or a close: how far the day's spot quotes lie from
+    that day's close, as a signed share of it."""
+    daily = quotes.select("currency", F.to_date("quoted_at").alias("price_date"), "quoted_at", "price").join(
+        closes.select("currency", "price_date", F.col("price").alias("close")), ["currency", "price_date"], "full"
+    )
+    share = F.when(F.col("close") != 0, (F.col("price").cast("double") - F.col("close").cast("double")) / F.col("close").cast("double"))
+    widest = F.struct(F.abs("_share").alias("a"), (-F.unix_micros("quoted_at")).alias("t"))
+    return daily.withColumn("_share", share).groupBy("currency", "price_date").agg(
+        F.max("close").alias("close"),
+        F.count("quoted_at").alias("quotes"),
+        F.min("_share").alias("min_divergence"),
+        F.max("_share").alias("max_divergence"),
+        F.max_by("quoted_at", F.when(F.col("_share").isNotNull(), widest)).alias("widest_quoted_at"),
+    )

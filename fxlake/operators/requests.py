@@ -10,7 +10,7 @@ field is parsed as a variant.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -133,3 +133,56 @@ def size_reconciliation(requests: DataFrame, trades: DataFrame) -> DataFrame:
         landed_n.alias("landed_trades"),
         (landed_n - requests_n * F.col("size")).alias("gap"),
     )
+
+
+# Longest time between a request and its trades, and the ranges that time is cut into.
+LONGEST_REQUEST_SECONDS = 600
+RANGE_SECONDS = 60
+
+
+def trace_requests(
+    requests: DataFrame, trades: DataFrame, longest: int = LONGEST_REQUEST_SECONDS, width: int = RANGE_SECONDS
+) -> DataFrame:
+    """``trades`` with the ``request_id`` that made each of them, null for none.
+
+    Trades carry the size of their request but no id.  A trade belongs to the latest accepted
+    request of its size (``total_trades``) that was sent no later than the trade's
+    ``timestamp`` and at most ``longest`` seconds before; the highest id wins a tie.
+
+    Requests and trades are merged in order of time.  As very many may share one size, time is
+    cut into ranges of ``width`` seconds, and the last request of each range is carried into
+    those that follow, so no task holds more than one range of one size."""
+
+    def moment(time: Column) -> list[Column]:
+        return [F.unix_micros(time).alias("_at"), F.floor(F.unix_micros(time) / (width * 1_000_000)).alias("_range")]
+
+    sent = with_request_size(requests).where("n > 0").select(F.col("n").alias("total_trades"), *moment(F.col("requested_at")), "request_id")
+    request = F.struct(F.col("_at").alias("at"), F.col("request_id").alias("id"))
+    last = sent.groupBy("total_trades", "_range").agg(F.max(request).alias("_request"))
+    following = F.explode(F.sequence(F.col("_range") + 1, F.col("_range") + -(-longest // width)))
+    carried = last.select("total_trades", F.col("_request.at").alias("_at"), following.alias("_range"), "_request")
+    known = sent.select("total_trades", "_at", "_range", request.alias("_request")).unionByName(carried)
+    datable = F.col("timestamp").isNotNull() & F.col("total_trades").isNotNull()
+    events = trades.where(datable).select("*", *moment(F.col("timestamp")), F.lit(True).alias("_trade")).unionByName(known, allowMissingColumns=True)
+    # Requests come before the trades of the same moment, and count by time and id.
+    order = Window.partitionBy("total_trades", "_range").orderBy("_at", F.col("_trade").asc_nulls_first())
+    latest = F.max("_request").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_time = F.col("_at") - F.col("_latest.at") <= longest * 1_000_000
+    traced = events.withColumn("_latest", latest).where("_trade").withColumn("request_id", F.when(in_time, F.col("_latest.id")))
+    return traced.select(*trades.columns, "request_id").unionByName(trades.where(~datable), allowMissingColumns=True)
+
+
+def delivery_by_request(requests: DataFrame, traced: DataFrame) -> DataFrame:
+    """Per accepted request, the trades asked for beside those that ``trace_requests`` found."""
+    found = traced.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("landed"), F.min("timestamp").alias("first_trade_at"), F.max("timestamp").alias("last_trade_at")
+    )
+    landed = F.coalesce("landed", F.lit(0)).cast("bigint")
+    return with_request_size(requests).where("n > 0").join(found, "request_id", "left").select(
+        "request_id",
+        F.col("n").alias("requested_trades"),
+        landed.alias("landed_trades"),
+        (landed - F.col("n")).alias("gap"),
+        "first_trade_at",
+        "last_trade_at",
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 import time
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -124,22 +125,31 @@ def send_with_retry(
     return max_attempts, False, last_error
 
 
+def hand_over(send: Sender, ticket_id: int, key: str, value: str) -> None:
+    send(key, value)
+
+
 def publish_with_retry(
     records: DataFrame,
     sender_factory: Callable[[], Sender],
     max_attempts: int = MAX_ATTEMPTS,
     sleep: Callable[[float], None] = time.sleep,
+    attempt: Callable[[Sender, int, str, str], None] = hand_over,
 ) -> DataFrame:
     """Sends every ``ticket_id, stream_key, value`` record from the executors and
     returns a delivery log row per record.  A record that still fails after
     ``max_attempts`` is logged with ``delivered = false`` rather than dropped.  Every
-    action on the result sends again, so store it once and read the stored log."""
+    action on the result sends again, so store it once and read the stored log.
+    ``attempt`` makes one try for a ticket and may raise, for example to hold it back."""
     ship_with_tasks()
 
     def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = sender_factory()
         for pdf in batches:
-            results = [send_with_retry(send, k, v, max_attempts, sleep=sleep) for k, v in zip(pdf["stream_key"], pdf["value"])]
+            results = [
+                send_with_retry(partial(attempt, send, ticket), key, value, max_attempts, sleep=sleep)
+                for ticket, key, value in zip(pdf["ticket_id"], pdf["stream_key"], pdf["value"])
+            ]
             # A sender that gathers records has delivered them only once they are flushed.
             flush = getattr(send, "flush", None)
             if flush is not None:

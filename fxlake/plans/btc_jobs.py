@@ -76,3 +76,7 @@ def btc_close_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def btc_value_of_fills_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return bitcoin.btc_value_of_fills_by_day(_trades(spark, data_dir), _closes(spark, data_dir))
+
+
+def quote_close_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bitcoin.quote_close_divergence(load_btc_spot_quotes(spark, data_dir), load_btc_closes(spark, data_dir))

@@ -16,7 +16,8 @@ from fxlake.operators import tickets
 from fxlake.operators.lookups import attach_exchange_code
 from fxlake.plans.common import table
 from fxlake.plans.rate_jobs import rate_history
-from fxlake.session import new_run_dir
+from fxlake.session import materialize, new_run_dir
+from fxlake.sinks.catalog import TableRef, create_external_table, ensure_database, read_current, table_exists
 
 
 def assign_trade_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ class FolderSender:
         self.records, self.chunk = [], self.chunk + 1
 
 
-def _with_scheme(spark: SparkSession, path: str) -> str:
+def with_scheme(spark: SparkSession, path: str) -> str:
     """``path`` as a URI on the file system that Spark itself would use for it."""
     if path.startswith("file:/") and not path.startswith("file://"):
         return f"file://{path.removeprefix('file:')}"
@@ -101,7 +102,36 @@ def publish_with_retry_log(
     """Publishes the assembled ticket records through a sender with up to 31 tries each and
     returns the stored delivery log (attempts and delivered per ticket).  Records are sent
     while the log is written, once; reading the log sends nothing."""
-    target = _with_scheme(spark, folder or new_run_dir(spark, "published_records"))
+    target = with_scheme(spark, folder or new_run_dir(spark, "published_records"))
     log = new_run_dir(spark, "delivery_log")
     tickets.publish_with_retry(wire_records(spark, data_dir), sender_factory or (lambda: FolderSender(target))).write.parquet(log)
     return spark.read.parquet(log)
+
+
+LOG_COLUMNS = {"ticket_id": "bigint", "attempts": "int", "delivered": "boolean"}
+
+
+def delivery_log(spark: SparkSession, log: TableRef) -> DataFrame:
+    """``ticket_id, run, attempts, delivered``: one row per ticket and run that tried it."""
+    if not table_exists(spark, log):
+        ensure_database(spark, log.database)
+        create_external_table(spark, log, LOG_COLUMNS, ["run"])
+    return read_current(spark, log).select("ticket_id", F.col("run").cast("int").alias("run"), "attempts", "delivered")
+
+
+def publish_outstanding(
+    spark: SparkSession, records: DataFrame, log: TableRef, sender_factory: Callable[[], tickets.Sender], **settings
+) -> None:
+    """Publishes the records whose tickets the log does not show as delivered, and logs the run.
+
+    ``settings`` are those of ``publish_with_retry``.  Where nothing is outstanding, nothing is
+    sent or logged.  A run that breaks off before its log is complete counts as not made: the
+    next one sends its tickets again, with the same file names for a ``FolderSender``."""
+    done = delivery_log(spark, log)
+    outstanding = materialize(records.join(done.where("delivered").select("ticket_id"), "ticket_id", "left_anti"))
+    if outstanding.isEmpty():
+        return
+    run = (done.agg(F.max("run")).first()[0] or 0) + 1
+    sent = tickets.publish_with_retry(outstanding, sender_factory, **settings)
+    sent.select(*LOG_COLUMNS).write.mode("overwrite").parquet(f"{log.location}/run={run}")
+    spark.sql(f"ALTER TABLE {log.qualified} ADD IF NOT EXISTS PARTITION (run = '{run}')")
