@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.operators import rates
+from fxlake.operators.decode import trades_from_records
 from fxlake.plans.rate_jobs import rate_history, write_rate_history
 from fxlake.session import new_run_dir, use_utc
-from fxlake.sinks.changelog import partial_results, run_to_completion
-from fxlake.sources.tables import MESSAGE_COLUMNS, stream_messages
+from fxlake.sinks.changelog import run_to_completion
+from fxlake.sources.tables import MESSAGE_COLUMNS, MESSAGE_SCHEMA, stream_messages
 from fxlake.streaming import reports
 from fxlake.streaming.ingest import deduplicated
 
@@ -19,16 +20,23 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.decoded_stream(stream_messages(spark, data_dir))
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return reports.decoded_records(stream_messages(spark, data_dir))
+
+
 def windowed_trade_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades and volume per minute and pair.  Only the arrival-lag rule drops trades."""
-    partials = partial_results(spark, _stream(spark, data_dir), reports.windowed_trade_counts, new_run_dir(spark, "minute_counts"))
-    return reports.added_up(partials, ["window_start", "window_end", "currency_pair"])
+    updates = reports.windowed_trade_counts(_records(spark, data_dir))
+    counts = run_to_completion(spark, updates, new_run_dir(spark, "minute_counts"), ["closes_at", "window_start", "currency_pair"])
+    keys = ["window_start", "window_end", "currency_pair"]
+    return reports.added_up(counts, keys).select(*keys, "trades", "volume")
 
 
 def sliding_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute volume per base currency.  Only the arrival-lag rule drops trades."""
-    partials = partial_results(spark, _stream(spark, data_dir), reports.sliding_volume, new_run_dir(spark, "sliding_volume"))
-    return reports.added_up(partials, ["window_start", "base_currency"])
+    updates = reports.base_volume_by_minute(_records(spark, data_dir))
+    return reports.sliding(run_to_completion(spark, updates, new_run_dir(spark, "minute_volume"), ["closes_at", "minute", "base_currency"]))
 
 
 def broker_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +45,9 @@ def broker_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions_until_drained(spark: SparkSession, stream: DataFrame, run_dir: str) -> DataFrame:
-    """Sessions per broker over a stream of records that is run until drained.  Each
-    micro-batch stores the sessions among its own trades, which are then joined."""
-    return reports.joined_sessions(partial_results(spark, reports.decoded_stream(stream), reports.broker_sessions, run_dir))
+    """Sessions per broker over a stream of records that is run until drained.  The stream
+    stores each record once; sessions are found among all that are stored, so none is late."""
+    return reports.broker_sessions(trades_from_records(stored_once(spark, stream, run_dir), fields=["timestamp", "broker"]))
 
 
 def running_fill_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,21 +55,25 @@ def running_fill_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_completion(spark, updates, new_run_dir(spark, "fill_totals"), ["base_currency"])
 
 
-def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_once(spark: SparkSession, stream: DataFrame, run_dir: str) -> DataFrame:
     """Streams the records through de-duplication into a Parquet folder (the file
     sink commits each batch exactly once) and returns the folder's rows."""
-    use_utc(spark)
-    run = new_run_dir(spark, "deduplicated")
     query = (
-        deduplicated(stream_messages(spark, data_dir))
+        deduplicated(stream)
         .writeStream.format("parquet")
-        .option("path", f"{run}/records")
-        .option("checkpointLocation", f"{run}/_checkpoint")
+        .option("path", f"{run_dir}/records")
+        .option("checkpointLocation", f"{run_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/records").select(*MESSAGE_COLUMNS)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{run_dir}/records").select(*MESSAGE_COLUMNS)
+
+
+def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the stream once."""
+    use_utc(spark)
+    return stored_once(spark, stream_messages(spark, data_dir), new_run_dir(spark, "deduplicated"))
 
 
 def enrich_trade_stream_with_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ same rows again under the same id, so the current table does not change.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,20 +51,3 @@ def run_to_completion(
     query = start_changelog(updates, f"{run_dir}/changes", f"{run_dir}/_checkpoint", output_mode)
     query.awaitTermination()
     return current_rows(spark, f"{run_dir}/changes", keys, schema)
-
-
-def partial_results(spark: SparkSession, stream: DataFrame, partial: Callable[[DataFrame], DataFrame], run_dir: str) -> DataFrame:
-    """``partial`` of every micro-batch of ``stream``, run over all available input.
-
-    Each batch's rows have a folder of their own, which a replay writes again.  What the
-    caller adds up from them does not depend on the order or lateness of records."""
-    path = f"{run_dir}/partials"
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    query = stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{run_dir}/_checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
-    shape = partial(spark.createDataFrame([], stream.schema)).schema
-    stored = read_if_there(spark, path, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in shape.fields))
-    return spark.createDataFrame([], shape) if stored is None else stored.select(*shape.names)

@@ -8,6 +8,7 @@ import os
 import tempfile
 from collections import defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -258,3 +259,26 @@ def test_batch_transform_hook_applies_before_landing(spark, odd_dir):
     table = read_current(spark, target.trades)
     assert table.where(F.col("status") == "RFQ").count() == 0
     assert table.count() == landed_trades(batch).where(F.col("status") != "RFQ").count()
+
+
+def test_window_state_levels_off_and_future_trades_close_nothing(spark):
+    """Made-up trades of ten days in ten files, one of them stamped a year ahead."""
+    from fxlake.session import new_run_dir
+    from fxlake.sinks.changelog import start_changelog
+    from fxlake.streaming import reports
+
+    folder, start = tempfile.mkdtemp(prefix="stream-state-"), dt.datetime(2025, 2, 3, tzinfo=UTC)
+    for day in range(10):
+        rows = []
+        for i in range(100):
+            at = start + dt.timedelta(days=day, minutes=10 * i)
+            stamped = at + dt.timedelta(days=365 if day == 2 and i == 0 else 0)
+            text = f'{{"currency_pair":"USDEUR","base_currency":"USD","volume":"1","timestamp":"{stamped:%Y-%m-%d %H:%M:%S}.000"}}'
+            rows.append({"seq_no": 100 * day + i, "shard_id": "s", "stream_key": "1", "arrived_at": at, "payload": text})
+        _write_part(folder, f"trade_messages-{day}.parquet", pa.Table.from_pylist(rows), 1_000 * (day + 1))
+    records = reports.decoded_records(stream_parquet_files(spark, folder, "trade_messages*.parquet", max_files_per_trigger=1))
+    run = new_run_dir(spark, "state")
+    query = start_changelog(reports.windowed_trade_counts(records), f"{run}/changes", f"{run}/_checkpoint")
+    query.awaitTermination()
+    held = [max(s["numRowsTotal"] for s in p["stateOperators"]) for p in map(lambda p: p.jsonValue if hasattr(p, "jsonValue") else p, query.recentProgress)]
+    assert max(held) <= 350 and spark.read.parquet(f"{run}/changes").agg(F.sum("trades")).first()[0] == 1000
