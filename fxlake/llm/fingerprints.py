@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxlake.llm.storage import unused_name
+
 GRAM_WORDS = 3
 WINDOW_GRAMS = 4
 # A longer run without white space counts as one word of this many characters from each of
@@ -29,7 +31,7 @@ def add_fingerprint(docs: DataFrame, text_col: str = "text", out_col: str = "fin
     A shorter text is hashed whole; a null, empty or blank text has an empty fingerprint.
     Equal texts have equal fingerprints.
     """
-    words, grams = f"{out_col}_words", f"{out_col}_grams"
+    words, grams = (unused_name(docs, f"{out_col}_{part}") for part in ("words", "grams"))
     mask = (1 << _POSITION_BITS) - 1
 
     def gram(word: Column, i: Column) -> Column:

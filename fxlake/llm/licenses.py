@@ -117,14 +117,14 @@ RULES = (
 
 
 # Marks of comments and lists around a line.
-LINE_MARKS = r"(?md)^(?:[ \t*#/;%<>|!-]+|(?:dnl|rem)[ \t]+)+|[ \t*#/<>|-]+$"
+LINE_MARKS = r"(?md)^(?:[ \t*#/;%<>|!-]++|(?:dnl|rem)[ \t]++)++|(?<![ \t*#/<>|-])[ \t*#/<>|-]++$"
 # A sentence starts after another one or on a new line, unless that goes on in lower case, and
 # ends likewise.
 _GOES_ON = r"(?-i:[a-z(]|(?i:general|lesser|affero|public|licen[sc]e|version|software|commons|attribution)\b)"
 START = r"(?:(?<=\A|[.:;!?]\s{1,4}|\n\n)|(?<=\n)(?-i:(?![a-z(])))"
 END = r"(?<!\bv)(?=[.:;,!?]*(?:\z|\n\n|\n(?!" + _GOES_ON + r"))|[.:;!?]+\s)"
-# Every known sentence has one of these.
-HINTS = ("licen", "permission", "rights reserved", "redistribut", "public domain", "under")
+# Words, or parts of one, of which every known sentence has some.  None spans a line break.
+HINTS = ("licen", "permission", "reserved", "redistribut", "domain", "under", "subject", "governed", "advertising")
 
 
 def _sentence_pattern() -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxlake.llm.storage import stored
+from fxlake.llm.storage import stored, unused_name
 from fxlake.operators.lookups import bounded_broadcast
 
 WEIGHTS = (5, 2, 1)
@@ -140,7 +140,10 @@ def document_copies(
         (expected - F.floor(expected)).alias("rest"),
     )
     slots = F.ceil(F.col("documents") / GROUP_ROWS)
-    rows = dealt.select("source", F.pmod(F.xxhash64("id", "size"), slots).alias("slot"), item.alias("item"))
+    # Equal rows are numbered, so that they spread over the slots like any others.
+    numbered = dealt.groupBy(*dealt.columns).count().withColumn("repeat", F.explode(F.sequence(F.lit(1).cast("bigint"), "count")))
+    slot = F.pmod(F.xxhash64("id", "size", "repeat"), slots)
+    rows = numbered.select("source", slot.alias("slot"), item.alias("item"))
     most_documents = targets.agg(F.max("documents")).first()[0] or 0
     rounded = _rounded(rows.where("item.rest > 0"), -(-most_documents // GROUP_ROWS))
     fixed = rows.where("item.rest = 0").select("source", "item.id", "item.size", F.col("item.whole").cast("bigint").alias("copies"))
@@ -159,4 +162,5 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
         document_copies(docs, **settings).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
     )
     taken = docs.alias("d").join(copies.alias("c"), F.expr("d.doc_id <=> c.doc_id"))
-    return taken.select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("c.copies"))).alias("copy_number")).drop("copy_number")
+    number = unused_name(docs, "copy_number")
+    return taken.select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("c.copies"))).alias(number)).drop(number)

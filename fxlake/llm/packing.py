@@ -199,7 +199,8 @@ def pack_documents(
 
     A document is the ids of its text followed by ``end_id``; a null or empty text is
     that id alone.  One longer than a sequence is first cut into full windows and a
-    rest; the few windows that stay loose are refilled by cutting further.  Returns one row per piece: ``<id_col>, start`` (tokens of the document before
+    rest.  Windows that stay loose are refilled by cutting further: few of them where many
+    documents are short, but nearly all where most take up half a sequence or more.  Returns one row per piece: ``<id_col>, start`` (tokens of the document before
     it), ``ids, ids_crc32`` (of the ids as little-endian 32-bit numbers, for readers to verify
     a piece), ``doc_tokens, sequence_id, offset``.  Pieces of a sequence lie side by side
     from offset 0.

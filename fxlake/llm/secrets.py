@@ -25,6 +25,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 KINDS = ("assign", "access", "hex", "format")
 # Most examples of a kind, and of ordinary strings, that an automaton is inferred from.
 MOST_EXAMPLES = 400
+# Most characters of all examples of a kind together.
+MOST_CHARACTERS = 40_000
 # How much likelier a candidate must be as a credential than as an ordinary string, as the
 # log of the ratio, in all and per character.
 LEAST_RATIO = 12.0
@@ -44,9 +46,13 @@ def known_spans(text: str) -> list[Span]:
 
 
 def uncovered(text: str, spans: list[Span]) -> Iterator[re.Match]:
-    """Candidates that touch none of the spans."""
+    """Candidates that touch none of the spans, which are in order of their start."""
+    place, reached = 0, 0
     for found in CANDIDATE.finditer(text):
-        if not any(start < found.end() and found.start() < end for start, _, end, _ in spans):
+        while place < len(spans) and spans[place][0] < found.end():
+            reached = max(reached, spans[place][2])
+            place += 1
+        if reached <= found.start():
             yield found
 
 
@@ -92,18 +98,21 @@ def learn_secrets(texts: DataFrame, labelled: DataFrame | None = None) -> Secret
     (column ``text``) and from ``labelled`` credentials (``kind, value``).
 
     Of each kind, and of other long strings, the first ``MOST_EXAMPLES`` distinct values by
-    hash are used.  Each is cut at 200 characters.
+    hash are used, as far as they have ``MOST_CHARACTERS`` together.  Each is used whole.
     """
     found = texts.select("text").mapInArrow(_examples, "kind string, value string")
     if labelled is not None:
         found = found.unionAll(labelled.select("kind", "value").dropna())
     order = Window.partitionBy("kind").orderBy("order", "value")
+    # Spark keeps only the first rows of each kind before it brings them together.
     chosen = (
-        found.withColumn("value", F.left("value", F.lit(200)))
+        found.where(F.char_length("value") <= MOST_CHARACTERS)
         .distinct()
         .withColumn("order", F.xxhash64("value"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= MOST_EXAMPLES)
+        .withColumn("characters", F.sum(F.char_length("value")).over(order))
+        .where(F.col("characters") <= MOST_CHARACTERS)
     )
     examples: dict[str, list[str]] = {}
     for row in chosen.orderBy("kind", "place").collect():

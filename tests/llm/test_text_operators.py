@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
+import re
 import textwrap
+import time
 import zlib
 from collections import defaultdict
 
@@ -16,10 +19,11 @@ from fxlake.llm.automata import FormatAutomaton
 from fxlake.llm.chat import format_conversations, learned_text, read_turns
 from fxlake.llm.fingerprints import add_fingerprint, fingerprint_position, likeness
 from fxlake.llm.jobs import tokenizer_file
-from fxlake.llm.licenses import license_scan
+from fxlake.llm import secrets
+from fxlake.llm.licenses import HINTS, SENTENCES, license_scan
 from fxlake.llm.mixing import document_copies, mix_documents
 from fxlake.llm.packing import WordTokenizer, best_fit_decreasing, pack_documents
-from fxlake.llm.secrets import known_spans, mask_secrets, secret_spans
+from fxlake.llm.secrets import known_spans, learn_secrets, mask_secrets, secret_spans, uncovered
 
 DOCS = "doc_id bigint, text string, source string, n_chars bigint"
 
@@ -246,3 +250,60 @@ def test_automaton_prefers_its_format(other):
     automaton = FormatAutomaton([f"AB-{i * 37 % 1000:03d}" for i in range(200)])
     assert automaton.states < 20
     assert automaton.log_likelihood("AB-555") > automaton.log_likelihood(other) + 5
+
+
+def test_no_licence_is_passed_over_and_long_runs_of_spaces_are_read_fast(spark):
+    assert all(any(hint in sentence for hint in HINTS) for sentence in SENTENCES)
+    rows = [
+        (1, "This file is subject to the MPL 2.0."),
+        (2, "The code is governed by the GPLv3."),
+        (3, "All rights\nreserved."),
+        (4, "x" + " " * 500_000 + "\nThe code is released under the MIT License.\n" + "* " * 200_000),
+    ]
+    started = time.monotonic()
+    got = {r.doc_id: r.licenses for r in license_scan(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert time.monotonic() - started < 30
+    assert got == {1: ["MPL-2.0"], 2: ["GPL-3.0-only"], 3: ["all-rights-reserved"], 4: ["MIT"]}
+
+
+def test_known_spans_and_candidates_match_a_plain_search():
+    # Made-up texts of parts that look like credentials.
+    rng = random.Random(6)
+    parts = ["password", "API_KEY", "=", ": ", '"', "AKIA", "ABCD0123", "0123456789abcdef", " ", "\n", "/x+y=", "é", "token='"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 14)))
+        want = []
+        assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+        for place, pattern, size in ((0, assign, 8), (1, r"AKIA[A-Z0-9]+", 16), (2, r"[0-9a-f]+", 32)):
+            want += [(m.start(), place, m.end()) for m in re.finditer(pattern, text) if len(m[2] if place == 0 else m[0]) >= size]
+        spans = known_spans(text)
+        assert [s[:3] for s in spans] == sorted(want)
+        free = [m.span() for m in secrets.CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b, _ in spans)]
+        assert [m.span() for m in uncovered(text, spans)] == free
+
+
+def test_long_credentials_are_learned_whole_and_long_lists_read_fast(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(secrets, "SecretFinder", lambda credentials, ordinary: learned.append(credentials))
+    long_value = "0123456789abcdef" * 30
+    learn_secrets(spark.createDataFrame([(long_value,), ("f" * 50_000,), (None,)], "text string"))
+    assert learned == [{"hex": [long_value]}]
+    text = " ".join(f"{i:040x}" for i in range(100_000))
+    started = time.monotonic()
+    assert len(known_spans(text)) == 100_000 and not list(uncovered(text, known_spans(text)))
+    assert time.monotonic() - started < 10
+
+
+def test_own_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f g h", "s", 7, "w", "g")], "doc_id int, text string, source string, copy_number int, fingerprint_words string, fingerprint_grams string")
+    assert mix_documents(docs).columns == docs.columns
+    assert add_fingerprint(docs).select(*docs.columns).collect() == docs.collect()
+
+
+def test_repeated_rows_are_rounded_apart(spark):
+    docs = spark.createDataFrame([(None, "one two", "s")] * 700 + [(5, "one two", "t")] * 300, "doc_id bigint, text string, source string")
+    copies = document_copies(docs).collect()
+    assert len(copies) == 1000
+    for source in "st":
+        own = [r for r in copies if r.source == source]
+        assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 2
