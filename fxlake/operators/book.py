@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.operators import rates
@@ -76,6 +76,67 @@ def value_at_risk(positions: DataFrame, history: DataFrame, tail: float = 0.05)
     ).join(values, "position_date").select("position_date", "book_value", "scenarios", "value_at_risk", "worst_date")
 
 
+# Trades of a market that are matched in one task.
+MATCHED_TOGETHER = 50_000
+MARKET = ["first_currency", "second_currency"]
+
+
+def realized_profit(trades: DataFrame, together: int = MATCHED_TOGETHER) -> DataFrame:
+    """``first_currency, second_currency, trade_date, realized_profit, closed_quantity,
+    open_quantity``: what filled trades earn by closing earlier opposite ones, first in, first
+    out, per market and UTC date.
+
+    First in, first out means that the n-th unit ever bought meets the n-th unit ever sold.  So
+    each trade takes up a stretch of its side's running quantity, and where stretches of the two
+    sides overlap, units are closed.  Running quantities are sums of earlier days and within
+    the day; overlaps are found in blocks of quantity, however busy a market is."""
+    used = booked_fills(trades).where("volume > 0 and current_rate > 0 and base_currency != target_currency")
+    sells = F.col("base_currency") < F.col("target_currency")
+    fills = used.select(
+        F.least("base_currency", "target_currency").alias("first_currency"),
+        F.greatest("base_currency", "target_currency").alias("second_currency"),
+        F.to_date("timestamp").alias("trade_date"),
+        "timestamp",
+        "seq_no",
+        sells.alias("sold"),
+        F.when(sells, F.col("volume")).otherwise(F.col("volume") * F.col("current_rate")).cast("double").alias("units"),
+        F.when(sells, F.col("current_rate")).otherwise(1 / F.col("current_rate")).alias("price"),
+    )
+    side = [*MARKET, "sold"]
+    days = fills.groupBy(*side, "trade_date").agg(F.sum("units").alias("day_units"), F.count("*").alias("fills"))
+    earlier = Window.partitionBy(*side).orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    begins = days.withColumn("before", F.coalesce(F.sum("day_units").over(earlier), F.lit(0.0)))
+    blocks = days.groupBy(*side).agg(F.sum("day_units").alias("units"), F.sum("fills").alias("fills")).groupBy(*MARKET).agg(
+        (F.max("units") / F.ceil(F.sum("fills") / together)).alias("width")
+    )
+    in_day = Window.partitionBy(*side, "trade_date").orderBy("timestamp", "seq_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = fills.withColumn("until", F.sum("units").over(in_day)).join(begins.select(*side, "trade_date", "before"), [*side, "trade_date"])
+    end = F.col("before") + F.col("until")
+    stretches = placed.join(blocks, MARKET).select(*side, "trade_date", "price", "width", (end - F.col("units")).alias("start"), end.alias("end"))
+    block = F.explode(F.sequence(F.floor(F.col("start") / F.col("width")), F.floor(F.col("end") / F.col("width")))).alias("block")
+    cut = stretches.select("*", block).withColumn("from", F.greatest("start", F.col("block") * F.col("width")))
+    order = Window.partitionBy(*MARKET, "block").orderBy("from", "end", "sold")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def latest(sold: bool) -> Column:
+        return F.last(F.when(F.col("sold") == sold, F.struct("end", "price", "trade_date")), ignorenulls=True).over(so_far)
+
+    met = cut.select(*MARKET, "from", latest(False).alias("buy"), latest(True).alias("sale"), F.coalesce(F.lead("from").over(order), (F.col("block") + 1) * F.col("width")).alias("to"))
+    closed = F.least("to", "buy.end", "sale.end") - F.col("from")
+    closings = met.where("buy is not null and sale is not null").withColumn("closed", closed).where("closed > 0")
+    earned = closings.groupBy(*MARKET, F.greatest("buy.trade_date", "sale.trade_date").alias("trade_date")).agg(
+        F.sum(F.col("closed") * (F.col("sale.price") - F.col("buy.price"))).alias("profit"), F.sum("closed").alias("closed")
+    )
+    net = days.groupBy(*MARKET, "trade_date").agg(F.sum(F.when(F.col("sold"), -F.col("day_units")).otherwise(F.col("day_units"))).alias("net"))
+    return net.join(earned, [*MARKET, "trade_date"], "left").select(
+        *MARKET,
+        "trade_date",
+        F.coalesce("profit", F.lit(0.0)).alias("realized_profit"),
+        F.coalesce("closed", F.lit(0.0)).alias("closed_quantity"),
+        F.sum("net").over(Window.partitionBy(*MARKET).orderBy("trade_date")).alias("open_quantity"),
+    )
+
+
 LEVELS = ["region", "base_currency", "status"]
 
 

@@ -6,7 +6,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxlake.operators import book
+from fxlake.operators import book, track_record
 from fxlake.plans.common import trades_from_archive
 from fxlake.plans.rate_jobs import rate_history
 from fxlake.session import materialize, work_root
@@ -23,6 +23,15 @@ def book_value_at_risk(spark: SparkSession, data_dir: str, tail: float = 0.05) -
     return book.value_at_risk(materialize(positions), history, tail)
 
 
+def fifo_realized_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return book.realized_profit(trades_from_archive(spark, data_dir, book.BOOK_COLUMNS))
+
+
+def broker_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    trades = trades_from_archive(spark, data_dir, ["timestamp", "broker", "status", "arrived_at"])
+    return track_record.broker_track_record(trades)
+
+
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the dashboard's table anew and returns it.  Readers see the former table until
     the new one is complete."""

@@ -150,3 +150,48 @@ def test_only_undelivered_tickets_are_sent_again(spark):
     assert rows == {(i, 1): (31, False) if i % 7 == 0 else (1, True) for i in range(60)} | {(i, 2): (1, True) for i in range(0, 60, 7)}
     sent = [r.value for r in spark.read.parquet(f"{uri}/records-0", f"{uri}/records-1").collect()]
     assert sorted(sent) == sorted(f"ticket {i}" for i in range(60))
+
+
+@pytest.mark.parametrize("together", [5, 50_000])
+def test_opposite_trades_close_first_in_first_out(spark, odd_dir, fills, together):
+    columns = ["seq_no", *book.BOOK_COLUMNS]
+    trades = landed_trades(read_messages(spark, odd_dir), columns)
+    waiting, want = defaultdict(list), defaultdict(lambda: [0.0, 0.0, 0.0])
+    for t in sorted(fills, key=lambda t: (t.timestamp, t.seq_no)):
+        if t.volume <= 0 or t.current_rate <= 0 or t.base_currency == t.target_currency:
+            continue
+        sold = t.base_currency < t.target_currency
+        market = tuple(sorted([t.base_currency, t.target_currency]))
+        units, price = (t.volume, t.current_rate) if sold else (t.volume * t.current_rate, 1 / t.current_rate)
+        day, queue = want[*market, t.timestamp.date()], waiting[market]
+        while units > 1e-6 and queue and queue[0][0] != sold:
+            closed = min(units, queue[0][1])
+            day[0] += closed * ((price - queue[0][2]) if sold else (queue[0][2] - price))
+            day[1] += closed
+            units -= closed
+            queue[0][1] -= closed
+            if queue[0][1] <= 1e-6:
+                queue.pop(0)
+        if units > 1e-6:
+            queue.append([sold, units, price])
+        day[2] = sum(-u if s else u for s, u, _ in queue)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in book.realized_profit(trades, together).collect()}
+    assert got.keys() == want.keys() and any(closed for _, closed, _ in want.values())
+    for key, values in want.items():
+        assert got[key] == pytest.approx(values, rel=1e-6, abs=1e-2), key
+
+
+def test_track_record_counts_what_was_known(spark, odd_dir):
+    trades = [t for t in landed_trades(read_messages(spark, odd_dir), ["timestamp", "broker", "status", "arrived_at"]).collect() if t.timestamp and t.broker is not None]
+    by_broker = defaultdict(list)
+    for t in trades:
+        by_broker[t.broker.strip()].append(t)
+    got = {r.seq_no: tuple(r)[1:] for r in book_jobs.broker_track_record(spark, odd_dir).collect()}
+    assert got.keys() == {t.seq_no for t in trades}
+    day = dt.timedelta(hours=24)
+    for own in by_broker.values():
+        for t in own[::5]:
+            past = [u for u in own if u.timestamp < t.timestamp <= u.timestamp + day and u.arrived_at <= t.timestamp]
+            rejected = [u.timestamp for u in past if u.status in ("REJECTED", "REJECTED_EXPIRED")]
+            share = len(rejected) / len(past) if past else None
+            assert got[t.seq_no] == (len(past), len(rejected), share, max(rejected, default=None))
