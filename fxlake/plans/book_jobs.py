@@ -6,11 +6,12 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fxlake.operators import book, track_record
-from fxlake.plans.common import trades_from_archive
+from fxlake.operators import book, track_record, valuations
+from fxlake.plans.common import table, trades_from_archive
 from fxlake.plans.rate_jobs import rate_history
 from fxlake.session import materialize, work_root
 from fxlake.sinks.catalog import TableRef, read_current, replace_table
+from fxlake.sources import documents
 
 
 def daily_currency_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,11 +33,24 @@ def broker_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_record.broker_track_record(trades)
 
 
+def trade_valuation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brings the stored history of valuations up to date with all trades and rate documents."""
+    trades = trades_from_archive(spark, data_dir, ["timestamp", "base_currency", "volume", "arrived_at"])
+    candidates = materialize(documents.fx_rate_candidates(table(spark, data_dir, "rate_docs")))
+    ref = _table_of(spark, data_dir, "valuation_history")
+    replace_table(spark, ref, valuations.valuation_history(trades, candidates))
+    return read_current(spark, ref)
+
+
+def _table_of(spark: SparkSession, data_dir: str, name: str) -> TableRef:
+    source = f"{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+    return TableRef(f"fx_book_{source}", name, f"{work_root(spark)}/book_{source}/{name}")
+
+
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the dashboard's table anew and returns it.  Readers see the former table until
     the new one is complete."""
     trades = trades_from_archive(spark, data_dir, ["timestamp", "region", "base_currency", "status", "broker", "volume"])
-    source = f"{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
-    ref = TableRef(f"fx_dashboard_{source}", "daily_activity", f"{work_root(spark)}/dashboard_{source}")
+    ref = _table_of(spark, data_dir, "daily_activity")
     replace_table(spark, ref, book.activity_summary(trades, rate_history(spark, data_dir)))
     return read_current(spark, ref)

@@ -23,7 +23,7 @@ def write_rate_history(history: DataFrame, path: str) -> None:
     """Stores the history as Parquet, clustered by base and target so that
     lookups of one pair read few row groups."""
     (
-        history.repartition("base_currency")
+        history.repartitionByRange("base_currency", "target_currency", "rate_date")
         .sortWithinPartitions("base_currency", "target_currency", "rate_date")
         .write.mode("overwrite")
         .parquet(path)

@@ -13,10 +13,11 @@ from fxlake.operators import book, requests, tickets
 from fxlake.operators.bitcoin import quote_close_divergence
 from fxlake.operators.decode import landed_trades
 from fxlake.plans import book_jobs, request_jobs, ticket_jobs
-from fxlake.plans.rate_jobs import rate_history
+from fxlake.plans.rate_jobs import enrich_trades, rate_history
 from fxlake.session import new_database_name, new_run_dir
 from fxlake.sinks.catalog import TableRef
-from fxlake.sources.tables import read_messages
+from fxlake.sources import documents
+from fxlake.sources.tables import read_messages, read_table
 
 START = dt.datetime(2025, 2, 3, 12)
 
@@ -195,3 +196,28 @@ def test_track_record_counts_what_was_known(spark, odd_dir):
             rejected = [u.timestamp for u in past if u.status in ("REJECTED", "REJECTED_EXPIRED")]
             share = len(rejected) / len(past) if past else None
             assert got[t.seq_no] == (len(past), len(rejected), share, max(rejected, default=None))
+
+
+def test_valuations_hold_what_was_known_at_each_moment(spark, odd_dir):
+    rows = book_jobs.trade_valuation_history(spark, odd_dir).collect()
+    trades = {t.seq_no: t for t in landed_trades(read_messages(spark, odd_dir), ["timestamp", "base_currency", "volume", "arrived_at"]).collect()}
+    own = defaultdict(list)
+    for r in sorted(rows, key=lambda r: r.valid_from):
+        own[r.seq_no].append(r)
+    assert own.keys() == trades.keys() and len(rows) > len(trades)
+    now = {r.seq_no: (r.usd_rate, r.usd_notional) for r in enrich_trades(spark, odd_dir).collect()}
+    for seq_no, periods in own.items():
+        assert periods[0].valid_from == trades[seq_no].arrived_at and periods[-1].valid_to is None
+        assert (periods[-1].usd_rate, periods[-1].usd_notional) == now[seq_no]
+        assert all(a.valid_to == b.valid_from and a.usd_rate != b.usd_rate for a, b in zip(periods, periods[1:]))
+    # What a moment in between knew, from all documents fetched until then.
+    known = documents.fx_rate_candidates(read_table(spark, odd_dir, "rate_docs")).collect()
+    for seq_no in sorted(trades)[::40]:
+        t = trades[seq_no]
+        if t.timestamp is None or t.base_currency in (None, "USD"):
+            continue
+        for r in own[seq_no]:
+            fetched = [c for c in known if c.base_currency == t.base_currency and c.fetched_at <= r.valid_from and c.rate_date <= t.timestamp.date()]
+            newest = max((c.rate_date for c in fetched), default=None)
+            rates = [(c.fetched_at, c.doc_id, c.rate) for c in fetched if c.rate_date == newest and c.target_currency == "USD"]
+            assert r.usd_rate == (max(rates)[2] if rates else None)
