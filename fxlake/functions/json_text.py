@@ -72,7 +72,7 @@ def _marked_array(text: Column, element: T.DataType) -> Column:
 
 
 def _is_single(arr: Column, text: Column) -> Column:
-    closed = F.try_element_at(arr, F.lit(2))[END] == END_MARK
+    closed = F.try_element_at(arr, F.lit(2))[END].try_cast("string") == END_MARK
     return (F.size(arr) == 2) & F.coalesce(closed, F.lit(False)) & text.rlike(_ENDS_WITH_BRACE)
 
 
