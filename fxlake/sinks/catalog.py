@@ -97,7 +97,13 @@ def reopen_table(spark: SparkSession, ref: TableRef, partition_keys: list[str])
         return
     noted = read_if_there(spark, f"{ref.location}/_catalog/columns")
     if noted is not None:
-        create_external_table(spark, ref, {r.name: r.type for r in noted.orderBy("noted_at", "place").collect()}, partition_keys)
+        columns = {r.name: r.type for r in noted.orderBy("noted_at", "place").collect()}
+    else:
+        # Tables landed before columns were noted have them in their files only.
+        files = read_if_there(spark, ref.location)
+        columns = {f.name: f.dataType.simpleString() for f in files.schema.fields if f.name not in partition_keys} if files is not None else {}
+    if columns:
+        create_external_table(spark, ref, columns, partition_keys)
         spark.sql(f"ALTER TABLE {ref.qualified} RECOVER PARTITIONS")
         moved = read_if_there(spark, f"{ref.location}/_catalog/partitions")
         if moved is not None:
