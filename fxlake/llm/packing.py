@@ -157,33 +157,41 @@ def cut_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarr
     return document, start, np.minimum(lengths[document] - start, capacity)
 
 
-def refill_loose_windows(pieces: np.ndarray, window: np.ndarray, offset: np.ndarray, capacity: int) -> tuple:
-    """Lays the pieces of windows with much room anew, end to end, cutting where a window
-    is full; the last rest goes to windows of 2048, 1024, ... tokens, which need no
-    padding in batches of sequences of equal length.
+def fill_loose_windows(pieces: np.ndarray, window: np.ndarray, offset: np.ndarray, capacity: int) -> tuple:
+    """Fills windows with much room from the emptiest ones, whose pieces are cut to fit.
 
     ``pieces`` has the columns document, start, length.  Windows that lack less than a
-    64th of their capacity, or hold a power of two, stay.
+    64th of their capacity, or hold a power of two, stay.  Of the others no more are
+    emptied than it takes to fill the rest, and all pieces of the rest stay whole.  What is
+    left over goes to windows of 2048, 1024, ... tokens, which need no padding in batches
+    of sequences of equal length.
     """
     used = np.bincount(window, pieces[:, 2]).astype(np.int64)
-    loose = ((used < capacity - capacity // 64) & (used & (used - 1) != 0))[window]
-    if not loose.any():
+    loose = np.flatnonzero((used < capacity - capacity // 64) & (used & (used - 1) != 0))
+    if not len(loose):
         return pieces, window, offset
-    order = np.lexsort((offset[loose], window[loose]))
-    moved = pieces[loose][order]
+    loose = loose[np.argsort(used[loose], kind="stable")]
+    room = capacity - used[loose]
+    spare = np.cumsum(used[loose]) - (room.sum() - np.cumsum(room))
+    emptied = int(np.argmax(spare >= 0)) + 1
+    left_over = int(spare[emptied - 1])
+    new = [1 << b for b in reversed(range(capacity.bit_length())) if left_over >> b & 1]
+    slot_window = np.concatenate([loose[emptied:], len(used) + np.arange(len(new))])
+    slot_offset = np.concatenate([used[loose[emptied:]], np.zeros(len(new), np.int64)])
+    slot_ends = np.cumsum(np.concatenate([room[emptied:], np.array(new, np.int64)]))
+    moves = np.isin(window, loose[:emptied])
+    order = np.lexsort((offset[moves], window[moves]))
+    moved = pieces[moves][order]
     ends = np.cumsum(moved[:, 2])
-    full, rest = divmod(int(ends[-1]), capacity)
-    sizes = [capacity] * full + [1 << b for b in reversed(range(capacity.bit_length())) if rest >> b & 1]
-    cuts = np.cumsum(sizes)
-    stops = np.union1d(ends, cuts)
+    stops = np.union1d(ends, slot_ends)
     starts = np.concatenate([[0], stops[:-1]])
-    source, target = np.searchsorted(ends, starts, "right"), np.searchsorted(cuts, starts, "right")
+    source, slot = np.searchsorted(ends, starts, "right"), np.searchsorted(slot_ends, starts, "right")
     inside = starts - (ends - moved[:, 2])[source]
     again = np.column_stack([moved[source, 0], moved[source, 1] + inside, stops - starts])
     return (
-        np.concatenate([pieces[~loose], again]),
-        np.concatenate([window[~loose], target + len(used)]),
-        np.concatenate([offset[~loose], starts - np.concatenate([[0], cuts])[target]]),
+        np.concatenate([pieces[~moves], again]),
+        np.concatenate([window[~moves], slot_window[slot]]),
+        np.concatenate([offset[~moves], slot_offset[slot] + starts - np.concatenate([[0], slot_ends])[slot]]),
     )
 
 
@@ -199,9 +207,10 @@ def pack_documents(
 
     A document is the ids of its text followed by ``end_id``; a null or empty text is
     that id alone.  One longer than a sequence is first cut into full windows and a
-    rest.  Windows that stay loose are refilled by cutting further: few of them where many
-    documents are short, but nearly all where most take up half a sequence or more.  Returns one row per piece: ``<id_col>, start`` (tokens of the document before
-    it), ``ids, ids_crc32`` (of the ids as little-endian 32-bit numbers, for readers to verify
+    rest.  Where windows stay loose, the emptiest of them are cut up to fill the others.
+
+    Returns one row per piece: ``<id_col>, start`` (tokens of the document before it),
+    ``ids, ids_crc32`` (of the ids as little-endian 32-bit numbers, for readers to verify
     a piece), ``doc_tokens, sequence_id, offset``.  Pieces of a sequence lie side by side
     from offset 0.
 
@@ -220,7 +229,7 @@ def pack_documents(
         lengths = np.array([len(t) for t in tokens], np.int64)
         document, start, size = cut_pieces(lengths, capacity)
         window, offset = best_fit_decreasing(size, capacity)
-        pieces, window, offset = refill_loose_windows(np.column_stack([document, start, size]), window, offset, capacity)
+        pieces, window, offset = fill_loose_windows(np.column_stack([document, start, size]), window, offset, capacity)
         document, start, size = pieces.T
         batches = []
         for low in range(0, len(document), 500):

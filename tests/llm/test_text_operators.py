@@ -22,7 +22,7 @@ from fxlake.llm.jobs import tokenizer_file
 from fxlake.llm import secrets
 from fxlake.llm.licenses import HINTS, SENTENCES, license_scan
 from fxlake.llm.mixing import document_copies, mix_documents
-from fxlake.llm.packing import WordTokenizer, best_fit_decreasing, pack_documents
+from fxlake.llm.packing import WordTokenizer, best_fit_decreasing, cut_pieces, fill_loose_windows, pack_documents
 from fxlake.llm.secrets import known_spans, learn_secrets, mask_secrets, secret_spans, uncovered
 
 DOCS = "doc_id bigint, text string, source string, n_chars bigint"
@@ -81,6 +81,26 @@ def test_best_fit_takes_the_tightest_window():
     assert offset[4] == 0 and sorted(np.bincount(window, [6, 5, 4, 5, 10])) == [10, 10, 10]
 
 
+@pytest.mark.parametrize(("shortest", "longest", "kept_whole"), [(1, 5, 1), (100, 1500, 0.98), (2100, 4000, 0.7), (1, 20000, 0.95)])
+@pytest.mark.parametrize("documents", [1, 2, 3, 2000])
+def test_few_documents_are_cut_to_fill_windows(shortest, longest, kept_whole, documents):
+    capacity = 4096
+    lengths = np.random.default_rng(documents).integers(shortest, longest, documents)
+    document, start, size = cut_pieces(lengths, capacity)
+    pieces, window, offset = fill_loose_windows(np.column_stack([document, start, size]), *best_fit_decreasing(size, capacity), capacity)
+    for owner, first, total in ((pieces[:, 0], pieces[:, 1], lengths), (window, offset, None)):
+        order = np.lexsort((first, owner))
+        ends = (first + pieces[:, 2])[order]
+        new = np.append(True, np.diff(owner[order]) != 0)
+        assert (first[order] == np.where(new, 0, np.append(0, ends[:-1]))).all()
+        if total is not None:
+            assert (ends[np.append(new[1:], True)] == total).all()
+    used = np.bincount(window, pieces[:, 2]).astype(int)
+    assert used.max() <= capacity and (capacity - used)[used & (used - 1) != 0].sum() <= lengths.sum() / 64
+    if documents > 3:
+        assert np.mean(np.bincount(pieces[:, 0]) == -(-lengths // capacity)) >= kept_whole
+
+
 def test_whole_texts_are_encoded_where_spaces_count(spark):
     other = WordTokenizer(open(os.path.join(os.path.dirname(tokenizer_file()), "byte_bpe_50k.json"), encoding="utf-8").read())
     assert other.encode(["a b\n c"])[0].tolist() == other._ids(["a b\n c"])[0]
