@@ -9,16 +9,34 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Largest dimension, in rows, that is shipped whole to every task.
+# Largest dimension, in rows and in bytes, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for a broadcast join only after counting at most
-    ``max_rows + 1`` of its rows; a larger ``df`` is returned unmarked, so the
-    planner falls back to a shuffle join (with adaptive skew handling)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def row_bytes(df: DataFrame) -> Column:
+    """About the memory that a row of ``df`` takes: 16 bytes a column, and its texts."""
+    total = F.lit(16 * len(df.columns)).cast("bigint")
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            value = F.to_json(F.struct(value))
+        elif not isinstance(field.dataType, (StringType, BinaryType)):
+            continue
+        total += F.coalesce(F.octet_length(value), F.lit(0))
+    return total
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``df`` marked for a broadcast join only after measuring at most
+    ``max_rows + 1`` of its rows; a ``df`` with more rows or bytes is returned unmarked, so
+    the planner falls back to a shuffle join (with adaptive skew handling)."""
+    found = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes")).first()
+    if found["rows"] <= max_rows and (found["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -198,18 +198,24 @@ ROWS_PER_FILE = 500_000
 
 
 def spread_for_write(
-    df: DataFrame, sizes: dict[tuple, int], keys: list[str] = INGEST_KEYS, rows_per_file: int | None = None
+    df: DataFrame,
+    sizes: dict[tuple, int],
+    keys: list[str] = INGEST_KEYS,
+    rows_per_file: int | None = None,
+    split_by: Sequence[str] = ("seq_no",),
 ) -> DataFrame:
     """``df`` laid out for a partitioned write: each partition value is cut into
     ``ceil(rows / rows_per_file)`` pieces, so a small hour becomes one file and a hot hour is
     split instead of landing on one task.  This does not rely on adaptive execution, which a
     streaming query with state turns off."""
     rows_per_file = rows_per_file or ROWS_PER_FILE
-    return in_pieces(df, {k: max(1, -(-n // rows_per_file)) for k, n in sizes.items()}, keys)
+    return in_pieces(df, {k: max(1, -(-n // rows_per_file)) for k, n in sizes.items()}, keys, split_by)
 
 
-def in_pieces(df: DataFrame, pieces: dict[tuple, int], keys: list[str] = INGEST_KEYS) -> DataFrame:
-    """``df`` with each partition value cut into a number of pieces by a hash of ``seq_no``, one
+def in_pieces(
+    df: DataFrame, pieces: dict[tuple, int], keys: list[str] = INGEST_KEYS, split_by: Sequence[str] = ("seq_no",)
+) -> DataFrame:
+    """``df`` with each partition value cut into a number of pieces by a hash of ``split_by``, one
     task to a piece.  A task may write several small pieces; the task count stays within twice
     the cluster's parallelism."""
     if not pieces:
@@ -219,9 +225,9 @@ def in_pieces(df: DataFrame, pieces: dict[tuple, int], keys: list[str] = INGEST_
     if split:
         pairs = []
         for k, b in split.items():
-            pairs += [F.lit("/".join(k)), F.lit(b)]
+            pairs += [F.lit("/".join(map(str, k))), F.lit(b)]
         n = F.coalesce(F.try_element_at(F.create_map(*pairs), F.concat_ws("/", *keys)), F.lit(1))
-        salt = F.pmod(F.xxhash64("seq_no"), n)
+        salt = F.pmod(F.xxhash64(*split_by), n)
     tasks = min(sum(pieces.values()), 2 * df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(max(tasks, 1), *keys, salt)
 

@@ -73,3 +73,13 @@ def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, odd_dir):
                                                            "currency_pair", "status", "volume", "trade_code"])
     plan = _plan(trade_reports.validate_trade_contract(trades))
     assert plan.count("from_json(") == 1
+
+
+def test_few_but_long_rows_are_not_broadcast(spark):
+    wide = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text", "array(repeat('y', 1000)) AS list", "CAST(NULL AS STRING) AS gone")
+
+    def marked(max_bytes: int) -> bool:
+        return "broadcast" in str(bounded_broadcast(wide, max_bytes=max_bytes)._jdf.queryExecution().logical()).lower()
+
+    assert marked(25_000) and not marked(19_000)
+    assert "broadcast" in str(bounded_broadcast(wide.limit(0))._jdf.queryExecution().logical()).lower()
