@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from fxlake.functions.json_text import object_fields
 from fxlake.sources.tables import MESSAGE_SCHEMA
 from fxlake.streaming.ingest import decode_trades, open_payloads, payload_keys
 
@@ -22,3 +25,12 @@ def test_payloads_are_opened_once_and_the_last_of_equal_names_counts(spark):
     assert set(trades) == {0, 1}
     assert (trades[0].status, trades[0].broker, trades[0].desk) == ("FILLED", None, None)
     assert (trades[1].volume, trades[1].current_rate, trades[1].desk) == (5, None, '{"a":[1]}')
+
+
+def test_a_payload_that_ends_with_its_brace_is_not_searched_for_it(spark):
+    # Made up for the test: the brace last, white space after it, text after it, and a space that JSON does not know.
+    texts = ['{"status":"NEW"}', '{"status":"NEW"} \r\n\t', '{"status":"NEW"} x', '{"status":"NEW"}\u00a0']
+    found = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", object_fields(F.col("text"), ["status"]).alias("raw"))
+    plan = found._jdf.queryExecution().analyzed().toString().lower()
+    assert "endswith(" in plan
+    assert [r.raw is not None for r in found.orderBy("id").collect()] == [True, True, False, False]
